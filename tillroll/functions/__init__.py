@@ -5,6 +5,8 @@ from tillroll.functions.calendar import (
     CALENDAR_PARTS,
     calendar_columns,
     executor_zone,
+    hour_number,
+    hour_parts,
     wall_clock,
 )
 from tillroll.functions.guards import require
@@ -25,6 +27,8 @@ __all__ = [
     "customer_line_reason",
     "executor_zone",
     "has_state",
+    "hour_number",
+    "hour_parts",
     "is_standard_state",
     "report_line",
     "require",

@@ -28,8 +28,7 @@ def wall_clock(epoch_s: str | Column, tz: str | Column = "UTC") -> Column:
     ids. Both instants of a repeated autumn hour get the same wall-clock hour;
     a skipped spring hour never occurs.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wall = F.timestamp_add("SECOND", _col(epoch_s), epoch)
+    utc_wall = F.timestamp_add("SECOND", _col(epoch_s), _epoch_ntz())
     if isinstance(tz, str):
         if tz.upper() in _UTC_NAMES:
             return utc_wall
@@ -37,6 +36,39 @@ def wall_clock(epoch_s: str | Column, tz: str | Column = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), tz, utc_wall)
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def _epoch_ntz() -> Column:
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+
+
+def hour_number(epoch_s: str | Column, tz: str | Column = "UTC") -> Column:
+    """Whole hours from 1970-01-01 00:00 to the local wall-clock hour of an
+    instant in Unix seconds: one integer grouping key per local hour.
+
+    In UTC this is plain integer arithmetic; in another zone the wall clock
+    is computed first, so both instants of a repeated autumn hour share a
+    number. ``hour_parts`` turns the number back into calendar parts.
+    """
+    if isinstance(tz, str) and tz.upper() in _UTC_NAMES:
+        seconds = _col(epoch_s)
+    else:
+        seconds = F.timestamp_diff("SECOND", _epoch_ntz(), wall_clock(epoch_s, tz))
+    return ((seconds - F.pmod(seconds, F.lit(3600))) / F.lit(3600)).cast("bigint")
+
+
+def hour_parts(hour_no: str | Column) -> list[Column]:
+    """``year``, ``month``, ``day`` and ``hour`` of an hour number."""
+    wall = F.timestamp_add("HOUR", _col(hour_no), _epoch_ntz())
+    return [
+        F.year(wall).alias("year"),
+        F.month(wall).alias("month"),
+        F.dayofmonth(wall).alias("day"),
+        F.hour(wall).alias("hour"),
+    ]
+
+
 def executor_zone() -> Column:
     """Default time zone id of the JVM that evaluates the row.
 

@@ -4,17 +4,22 @@ The grains are ``hour`` (state, year, month, day, hour), ``day``, ``month``,
 ``year`` and ``state`` (all time). Totals are exact 64-bit sums; only groups
 with a sale appear, a zero total is kept, and there is no grand total.
 
-Plan shape of the rollup, built to stay balanced at any scale:
-
-1. Sales are summed per customer and local hour *before* the join. The
-   partial aggregate runs map-side, so a customer holding a third of all
-   sales contributes at most one row per hour per task to the shuffle, and
-   the join sees one row per (customer, hour) instead of one per sale.
-2. The hourly rows get their state by an equi-join on the customer lookup
-   (broadcast when small, sort-merge otherwise).
-3. They are summed per state and hour, and the five grains come from one
-   grouping-sets aggregation over those state-hours, so ``Expand`` multiplies
-   only state-hour rows, never sales.
+Plan shape of the rollup, built to stay balanced at any scale. First the
+customer lookup is measured (one small aggregation job); then:
+
+* When it fits the session's broadcast threshold, it is broadcast and every
+  sale gets its state in the scan's own tasks. Sales are summed per state
+  and hour map-side, so only partial state-hour totals are shuffled; sales
+  are never shuffled and a hot customer costs nothing extra.
+* Otherwise sales are first summed per customer and local hour. The partial
+  aggregate runs map-side, so a customer holding a third of all sales
+  contributes at most one row per hour per task to the shuffle, and the
+  shuffle join with the lookup sees at most one row per (customer, hour):
+  no join partition can hold more than a customer's hours.
+
+Either way the five grains come from one grouping-sets aggregation over the
+state-hour totals, so ``Expand`` multiplies only state-hour rows, never
+sales.
 """
 
 from __future__ import annotations
@@ -22,9 +27,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import CALENDAR_PARTS, calendar_columns
+from tillroll.functions.calendar import CALENDAR_PARTS, calendar_columns, hour_number, hour_parts
 from tillroll.functions.render import wrap_int32
-from tillroll.operators.enrich import attach_state
+from tillroll.operators.enrich import JOIN_STRATEGIES, attach_state, fits_broadcast
 
 GRAINS = ("hour", "day", "month", "year", "state")
 
@@ -44,11 +49,11 @@ _INT32_MAX = (1 << 31) - 1
 
 
 def customer_hour_sales(sales: DataFrame, tz: str | Column = "UTC") -> DataFrame:
-    """``customer_id, year, month, day, hour, sales``: sales summed per
-    customer and local hour in zone ``tz``."""
+    """``customer_id, hour_no, sales``: sales summed per customer and local
+    hour number (see ``hour_number``) in zone ``tz``."""
     return (
-        sales.select("customer_id", "amount", *calendar_columns("epoch_s", tz))
-        .groupBy("customer_id", *CALENDAR_PARTS)
+        sales.select("customer_id", "amount", hour_number("epoch_s", tz).alias("hour_no"))
+        .groupBy("customer_id", "hour_no")
         .agg(F.sum("amount").alias("sales"))
     )
 
@@ -58,11 +63,27 @@ def state_hour_sales(
     lookup: DataFrame,
     tz: str | Column = "UTC",
     on_missing: str = "error",
+    strategy: str = "auto",
 ) -> DataFrame:
     """``state, year, month, day, hour, sales``: the hour grain, from sales
-    (``epoch_s, customer_id, amount``) and a one-row-per-id lookup."""
-    hourly = attach_state(customer_hour_sales(sales, tz), lookup, on_missing)
-    return hourly.groupBy("state", *CALENDAR_PARTS).agg(F.sum("sales").alias("sales"))
+    (``epoch_s, customer_id, amount``) and a one-row-per-id lookup.
+
+    ``strategy`` is ``"auto"`` (measure the lookup), ``"broadcast"`` or
+    ``"shuffle"`` (pre-aggregate per customer-hour, then shuffle-join).
+    """
+    if strategy not in JOIN_STRATEGIES:
+        raise ValueError(f"strategy must be one of {JOIN_STRATEGIES}, not {strategy!r}")
+    if strategy == "auto":
+        strategy = "broadcast" if fits_broadcast(lookup) else "shuffle"
+    if strategy == "broadcast":
+        rows = sales.select(
+            "customer_id", F.col("amount").cast("bigint").alias("sales"), hour_number("epoch_s", tz).alias("hour_no")
+        )
+        hourly = attach_state(rows, F.broadcast(lookup), on_missing)
+    else:
+        hourly = attach_state(customer_hour_sales(sales, tz), lookup, on_missing)
+    totals = hourly.groupBy("state", "hour_no").agg(F.sum("sales").alias("sales"))
+    return totals.select("state", *hour_parts("hour_no"), "sales")
 
 
 def sales_by_grain(state_hours: DataFrame, grain: str) -> DataFrame:
@@ -150,13 +171,19 @@ def approx_active_customers(
     """``state, year, month, active_customers``: the number of distinct
     buying customers per state and month, estimated with HyperLogLog++.
 
-    Sketches are merged map-side, so no sale and no customer id is shuffled
-    for the count. With relative standard deviation ``rsd`` = 1% a row is off
+    With a broadcastable lookup, sketches are merged map-side and no sale or
+    customer id is shuffled; otherwise sales are reduced to distinct
+    (customer, month) pairs map-side before the shuffle join. With relative standard deviation ``rsd`` = 1% a row is off
     by more than 5% only at five standard deviations. An estimate is never
     below 1 for a group that exists.
     """
     parts = calendar_columns("epoch_s", tz)[:2]
-    monthly = attach_state(sales.select("customer_id", *parts), lookup)
+    rows = sales.select("customer_id", *parts)
+    if fits_broadcast(lookup):
+        monthly = attach_state(rows, F.broadcast(lookup))
+    else:
+        # One row per customer and month before the shuffle join.
+        monthly = attach_state(rows.distinct(), lookup)
     est = monthly.groupBy("state", "year", "month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("n")
     )

@@ -2,13 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_columns
 from tillroll.functions.guards import require
 
 ON_MISSING = ("error", "drop")
+JOIN_STRATEGIES = ("auto", "broadcast", "shuffle")
+
+# Bytes a lookup row takes in a broadcast hash relation beyond its text:
+# row header, two string offsets and hash-table slots.
+LOOKUP_ROW_OVERHEAD = 48
+
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes
+    (-1 when broadcasting is switched off)."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    number = raw.rstrip("kmgb")
+    unit = raw[len(number):] or "b"
+    return int(float(number) * _UNITS[unit]) if int(float(number)) >= 0 else -1
+
+
+def lookup_bytes(lookup: DataFrame) -> int:
+    """Measured size of a lookup as a broadcast relation: its UTF-8 text plus
+    a fixed overhead per row. One aggregation job, reduced map-side."""
+    size = lookup.select(
+        F.sum(
+            F.coalesce(F.octet_length("customer_id"), F.lit(0))
+            + F.coalesce(F.octet_length("state"), F.lit(0))
+            + F.lit(LOOKUP_ROW_OVERHEAD)
+        ).alias("bytes")
+    ).first()["bytes"]
+    return int(size or 0)
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """True when the lookup's measured size is within the session's
+    broadcast threshold, so every executor can hold a copy."""
+    limit = broadcast_limit(lookup.sparkSession)
+    return limit >= 0 and lookup_bytes(lookup) <= limit
 
 
 def add_calendar(sales: DataFrame, tz: str | Column = "UTC") -> DataFrame:
@@ -30,9 +66,9 @@ def attach_state(rows: DataFrame, lookup: DataFrame, on_missing: str = "error")
     not in the lookup (a left join and a guard, so revenue is never lost
     silently); ``"drop"`` leaves such rows out (an inner join).
 
-    The join is a plain equi-join: Spark broadcasts the lookup when its
-    measured size is small and otherwise sort-merges, with adaptive
-    execution splitting the partition of a hot customer.
+    The join is a plain equi-join; callers that have measured the lookup
+    pass it through ``F.broadcast``, otherwise Spark picks the strategy and
+    adaptive execution splits the partition of a hot customer.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
@@ -49,6 +85,9 @@ def attach_state(rows: DataFrame, lookup: DataFrame, on_missing: str = "error")
 
 
 def sales_with_state(sales: DataFrame, lookup: DataFrame, on_missing: str = "error") -> DataFrame:
-    """``epoch_s, customer_id, amount, state``: every sale once, with state."""
+    """``epoch_s, customer_id, amount, state``: every sale once, with state.
+    The lookup is broadcast when its measured size allows."""
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
     attached = attach_state(sales.select("epoch_s", "customer_id", "amount"), lookup, on_missing)
     return attached.select("epoch_s", "customer_id", "amount", "state")
