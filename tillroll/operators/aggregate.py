@@ -79,9 +79,9 @@ def state_hour_sales(
         rows = sales.select(
             "customer_id", F.col("amount").cast("bigint").alias("sales"), hour_number("epoch_s", tz).alias("hour_no")
         )
-        hourly = attach_state(rows, F.broadcast(lookup), on_missing)
+        hourly = attach_state(rows, lookup, on_missing, broadcast=True)
     else:
-        hourly = attach_state(customer_hour_sales(sales, tz), lookup, on_missing)
+        hourly = attach_state(customer_hour_sales(sales, tz), lookup, on_missing, broadcast=False)
     totals = hourly.groupBy("state", "hour_no").agg(F.sum("sales").alias("sales"))
     return totals.select("state", *hour_parts("hour_no"), "sales")
 
@@ -180,10 +180,10 @@ def approx_active_customers(
     parts = calendar_columns("epoch_s", tz)[:2]
     rows = sales.select("customer_id", *parts)
     if fits_broadcast(lookup):
-        monthly = attach_state(rows, F.broadcast(lookup))
+        monthly = attach_state(rows, lookup, broadcast=True)
     else:
         # One row per customer and month before the shuffle join.
-        monthly = attach_state(rows.distinct(), lookup)
+        monthly = attach_state(rows.distinct(), lookup, broadcast=False)
     est = monthly.groupBy("state", "year", "month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("n")
     )

@@ -28,21 +28,25 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def lookup_bytes(lookup: DataFrame) -> int:
-    """Measured size of a lookup as a broadcast relation: its UTF-8 text plus
-    a fixed overhead per row. One aggregation job, reduced map-side."""
-    size = lookup.select(
-        F.sum(
-            F.coalesce(F.octet_length("customer_id"), F.lit(0))
-            + F.coalesce(F.octet_length("state"), F.lit(0))
-            + F.lit(LOOKUP_ROW_OVERHEAD)
-        ).alias("bytes")
-    ).first()["bytes"]
+    """Measured size of a frame as a broadcast relation: the UTF-8 bytes of
+    its string columns, 8 bytes per other column and a fixed overhead per
+    row. One aggregation job, reduced map-side."""
+    widths = [
+        F.coalesce(F.octet_length(f.name), F.lit(0)) if f.dataType.typeName() == "string" else F.lit(8)
+        for f in lookup.schema.fields
+    ]
+    row = F.lit(LOOKUP_ROW_OVERHEAD)
+    for w in widths:
+        row = row + w
+    size = lookup.select(F.sum(row).alias("bytes")).first()["bytes"]
     return int(size or 0)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """True when the lookup's measured size is within the session's
-    broadcast threshold, so every executor can hold a copy."""
+    """True when the measured size of ``lookup`` is within the session's
+    broadcast threshold, so every executor can hold a copy. Measuring a
+    frame that holds at least the lookup's rows (such as the customer
+    records it is reduced from) gives a safe upper bound without a shuffle."""
     limit = broadcast_limit(lookup.sparkSession)
     return limit >= 0 and lookup_bytes(lookup) <= limit
 
@@ -59,19 +63,26 @@ def customer_year_sales(sales: DataFrame) -> DataFrame:
     return sales.select("customer_id", year, "amount")
 
 
-def attach_state(rows: DataFrame, lookup: DataFrame, on_missing: str = "error") -> DataFrame:
+def attach_state(
+    rows: DataFrame, lookup: DataFrame, on_missing: str = "error", broadcast: bool | None = None
+) -> DataFrame:
     """``rows`` plus their customer's ``state`` from a one-row-per-id lookup.
 
     ``on_missing="error"`` fails the job on a row whose ``customer_id`` is
     not in the lookup (a left join and a guard, so revenue is never lost
     silently); ``"drop"`` leaves such rows out (an inner join).
 
-    The join is a plain equi-join; callers that have measured the lookup
-    pass it through ``F.broadcast``, otherwise Spark picks the strategy and
-    adaptive execution splits the partition of a hot customer.
+    ``broadcast`` None measures the lookup (``fits_broadcast``); True or
+    False decides without measuring. A broadcast join never shuffles
+    ``rows``; otherwise the join is a sort-merge join, where adaptive
+    execution splits the partition of a hot customer.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
+    if broadcast is None:
+        broadcast = fits_broadcast(lookup)
+    if broadcast:
+        lookup = F.broadcast(lookup)
     if on_missing == "drop":
         return rows.join(lookup.select("customer_id", "state"), "customer_id", "inner")
     known = lookup.select("customer_id", "state", F.lit(True).alias("_known"))
@@ -87,7 +98,5 @@ def attach_state(rows: DataFrame, lookup: DataFrame, on_missing: str = "error")
 def sales_with_state(sales: DataFrame, lookup: DataFrame, on_missing: str = "error") -> DataFrame:
     """``epoch_s, customer_id, amount, state``: every sale once, with state.
     The lookup is broadcast when its measured size allows."""
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
     attached = attach_state(sales.select("epoch_s", "customer_id", "amount"), lookup, on_missing)
     return attached.select("epoch_s", "customer_id", "amount", "state")

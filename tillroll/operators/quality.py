@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import customer_line_reason, sale_line_reason
+from tillroll.operators.enrich import fits_broadcast
 
 
 def feed_quality_summary(customer_feed: DataFrame, sales_feed: DataFrame) -> DataFrame:
@@ -28,8 +29,12 @@ def feed_quality_summary(customer_feed: DataFrame, sales_feed: DataFrame) -> Dat
 
 def unknown_customer_sales(valid_sales: DataFrame, valid_customers: DataFrame) -> DataFrame:
     """Valid sales lines whose ``customer_id`` matches no valid customer
-    line (exact text). An anti-join against the distinct known ids."""
+    line (exact text). An anti-join against the distinct known ids, which
+    are broadcast when their measured size allows, so the sales are never
+    shuffled for it."""
     known = valid_customers.select("customer_id").distinct()
+    if fits_broadcast(valid_customers.select("customer_id")):
+        known = F.broadcast(known)
     return valid_sales.join(known, "customer_id", "left_anti").select(*valid_sales.columns)
 
 

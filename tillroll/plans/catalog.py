@@ -46,9 +46,7 @@ def _purchase_feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _state_hours(spark: SparkSession, d: str, tz="UTC") -> DataFrame:
-    return aggregate.state_hour_sales(
-        _purchases(spark, d), lookup.customer_state_lookup(_shoppers(spark, d)), tz=tz
-    )
+    return jobs.state_hours(_shoppers(spark, d), _purchases(spark, d), tz=tz)
 
 
 # Totals per grain and the rollup ------------------------------------------------

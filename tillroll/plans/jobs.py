@@ -22,7 +22,8 @@ from tillroll.operators.aggregate import (
     state_hour_sales,
     wrapped_rollup,
 )
-from tillroll.operators.lookup import customer_state_lookup
+from tillroll.operators.enrich import attach_state, fits_broadcast
+from tillroll.operators.lookup import customer_state_lookup, customer_states
 from tillroll.operators.quality import unknown_customer_sales
 from tillroll.operators.report import render_lines, write_report
 from tillroll.sources.lines import (
@@ -49,6 +50,16 @@ ROLLUP_SCHEMA = StructType(
 LOOKUP_SCHEMA = StructType([StructField("customer_id", StringType()), StructField("state", StringType())])
 
 
+def state_hours(
+    customers: DataFrame, sales: DataFrame, tz: str | Column = "UTC", on_missing: str = "error"
+) -> DataFrame:
+    """Hour-grain state totals. The join strategy is chosen by measuring the
+    customer records, a safe upper bound of the lookup's size that needs no
+    shuffle to compute."""
+    strategy = "broadcast" if fits_broadcast(customer_states(customers)) else "shuffle"
+    return state_hour_sales(sales, customer_state_lookup(customers), tz, on_missing, strategy=strategy)
+
+
 def rollup(
     customers: DataFrame,
     sales: DataFrame,
@@ -59,8 +70,7 @@ def rollup(
     """Five-grain state totals of ``sales`` (``epoch_s, customer_id,
     amount``) with states from ``customers`` (``customer_id`` and ``address``
     or ``state``)."""
-    lookup = customer_state_lookup(customers)
-    out = sales_rollup(state_hour_sales(sales, lookup, tz, on_missing))
+    out = sales_rollup(state_hours(customers, sales, tz, on_missing))
     return wrapped_rollup(out) if wrap_int32 else out
 
 
@@ -136,7 +146,7 @@ def quarantined_feed_sales(customer_feed: DataFrame, sales_feed: DataFrame):
     customer_rejects = cust.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
     sale_rejects = sale.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
     lookup = customer_state_lookup(good_customers)
-    known_sales = good_sales.join(lookup, "customer_id", "inner").select(
+    known_sales = attach_state(good_sales, lookup, on_missing="drop").select(
         "source_file", "line_no", "epoch_s", "customer_id", "amount", "state"
     )
     unknown = unknown_customer_sales(good_sales, good_customers)
