@@ -130,3 +130,28 @@ def test_executor_zone_rollup_matches_named_zone_of_this_jvm(spark):
     from tillroll.functions.calendar import executor_zone
 
     assert sorted(rows(jobs.rollup(c, s, tz=executor_zone())), key=str) == sorted(rows(jobs.rollup(c, s, tz=zone)), key=str)
+
+
+@pytest.mark.parametrize("on_missing", ["error", "drop"])
+def test_split_hot_customers_equals_plain_join(spark, on_missing):
+    from tillroll.operators.enrich import attach_state, hot_customers
+
+    # Made-up sales: customer 1 holds most rows, including exact repeats.
+    data = [(i, "1", i % 7) for i in range(400)] + [(5, "1", 5)] * 30 + [(i, str(i % 9 + 2), 1) for i in range(90)]
+    sales = spark.createDataFrame(data, "epoch_s bigint, customer_id string, amount int")
+    c = spark.createDataFrame([(str(i), f"x S{i}") for i in range(1, 11)], "customer_id string, address string")
+    lk = lookup.customer_state_lookup(c)
+    assert rows(hot_customers(sales, 100)) == [("1", 5)]
+    plain = attach_state(sales, lk, on_missing, broadcast=False)
+    split = attach_state(sales, lk, on_missing, broadcast=False, split_hot=True, hot_rows=100)
+    assert sorted(rows(split)) == sorted(rows(plain))
+    assert len(rows(split)) == len(data)
+
+
+def test_split_hot_customers_still_fails_on_unknown(spark):
+    from tillroll.operators.enrich import attach_state
+
+    sales = spark.createDataFrame([(i, "9", 1) for i in range(50)] + [(0, "1", 1)], "epoch_s bigint, customer_id string, amount int")
+    lk = spark.createDataFrame([("1", "CA")], "customer_id string, state string")
+    with pytest.raises(Exception, match="unknown customer 9"):
+        attach_state(sales, lk, broadcast=False, split_hot=True, hot_rows=10).collect()

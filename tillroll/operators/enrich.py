@@ -63,8 +63,51 @@ def customer_year_sales(sales: DataFrame) -> DataFrame:
     return sales.select("customer_id", year, "amount")
 
 
+# Rows per customer above which a shuffle join splits that customer's rows
+# over several tasks.
+HOT_CUSTOMER_ROWS = 5_000_000
+
+
+def hot_customers(rows: DataFrame, min_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame:
+    """``customer_id, buckets``: customers with more than ``min_rows`` rows
+    and how many buckets of about ``min_rows`` rows their rows need.
+
+    Counting runs map-side first, so this shuffles one row per customer per
+    task. At most ``rows / min_rows`` customers qualify, which bounds the
+    result's size.
+    """
+    counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > F.lit(min_rows)).select(
+        "customer_id", F.ceil(F.col("_n") / F.lit(min_rows)).cast("int").alias("buckets")
+    )
+
+
+def _split_hot_customers(rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` with ``lookup`` on ``customer_id``, spreading each hot
+    customer's rows over its buckets: a row's bucket is a hash of the whole
+    row, and the customer's lookup row is repeated once per bucket. The
+    result equals the plain join."""
+    hot = F.broadcast(hot)
+    salted_rows = rows.join(hot, "customer_id", "left").withColumn(
+        "_bucket",
+        F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("buckets")).cast("int")
+        ),
+    ).drop("buckets")
+    repeated = lookup.join(hot, "customer_id", "left").select(
+        *[F.col(c) for c in lookup.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("_bucket"),
+    )
+    return salted_rows.join(repeated, ["customer_id", "_bucket"], how).drop("_bucket")
+
+
 def attach_state(
-    rows: DataFrame, lookup: DataFrame, on_missing: str = "error", broadcast: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on_missing: str = "error",
+    broadcast: bool | None = None,
+    split_hot: bool = False,
+    hot_rows: int = HOT_CUSTOMER_ROWS,
 ) -> DataFrame:
     """``rows`` plus their customer's ``state`` from a one-row-per-id lookup.
 
@@ -74,19 +117,31 @@ def attach_state(
 
     ``broadcast`` None measures the lookup (``fits_broadcast``); True or
     False decides without measuring. A broadcast join never shuffles
-    ``rows``; otherwise the join is a sort-merge join, where adaptive
-    execution splits the partition of a hot customer.
+    ``rows``. Otherwise it is a shuffle join; with ``split_hot`` the rows of
+    customers holding more than ``hot_rows`` rows are spread over several
+    join tasks (see ``hot_customers``), else adaptive execution's skew
+    handling splits such partitions. Callers that can sum rows per customer
+    first should do so instead: that bounds every customer's rows.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
     if broadcast is None:
         broadcast = fits_broadcast(lookup)
+    how = "inner" if on_missing == "drop" else "left"
+    known = lookup.select("customer_id", "state", F.lit(True).alias("_known"))
     if broadcast:
-        lookup = F.broadcast(lookup)
+        joined = rows.join(F.broadcast(known), "customer_id", how)
+    elif split_hot:
+        # Materialized once: it is measured, then broadcast to both sides.
+        hot = hot_customers(rows.select("customer_id"), hot_rows).checkpoint(eager=True)
+        if not hot.isEmpty() and fits_broadcast(hot):
+            joined = _split_hot_customers(rows, known, hot, how)
+        else:
+            joined = rows.join(known, "customer_id", how)
+    else:
+        joined = rows.join(known, "customer_id", how)
     if on_missing == "drop":
-        return rows.join(lookup.select("customer_id", "state"), "customer_id", "inner")
-    known = lookup.select("customer_id", "state", F.lit(True).alias("_known"))
-    joined = rows.join(known, "customer_id", "left")
+        return joined.drop("_known")
     checked = require(
         joined,
         F.col("_known").isNotNull(),
@@ -97,6 +152,7 @@ def attach_state(
 
 def sales_with_state(sales: DataFrame, lookup: DataFrame, on_missing: str = "error") -> DataFrame:
     """``epoch_s, customer_id, amount, state``: every sale once, with state.
-    The lookup is broadcast when its measured size allows."""
-    attached = attach_state(sales.select("epoch_s", "customer_id", "amount"), lookup, on_missing)
+    The lookup is broadcast when its measured size allows; otherwise hot
+    customers are split over several join tasks."""
+    attached = attach_state(sales.select("epoch_s", "customer_id", "amount"), lookup, on_missing, split_hot=True)
     return attached.select("epoch_s", "customer_id", "amount", "state")

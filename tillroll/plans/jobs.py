@@ -146,7 +146,7 @@ def quarantined_feed_sales(customer_feed: DataFrame, sales_feed: DataFrame):
     customer_rejects = cust.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
     sale_rejects = sale.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
     lookup = customer_state_lookup(good_customers)
-    known_sales = attach_state(good_sales, lookup, on_missing="drop").select(
+    known_sales = attach_state(good_sales, lookup, on_missing="drop", split_hot=True).select(
         "source_file", "line_no", "epoch_s", "customer_id", "amount", "state"
     )
     unknown = unknown_customer_sales(good_sales, good_customers)
