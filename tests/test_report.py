@@ -169,3 +169,26 @@ def test_report_reads_back_as_rollup_rows(spark, out_dir):
     direct = jobs.rollup(parse_customer_lines(customers), parse_sale_lines(sales))
     assert sorted(rows(back), key=str) == sorted(rows(direct), key=str)
     assert len(rows(back)) == len(GOLDEN) - 1
+
+
+def test_quarantined_report_sets_bad_lines_aside(spark, out_dir):
+    from tillroll.sources.lines import customer_line_rejects, sale_line_rejects
+
+    # Made-up landed lines for the test; some are deliberately malformed.
+    customers = spark.createDataFrame(
+        [("c.txt", i + 1, v) for i, v in enumerate(CUSTOMERS + ["9#a", "", "8#b#Q"])],
+        "source_file string, line_no bigint, value string",
+    )
+    sales = spark.createDataFrame(
+        [("s.txt", i + 1, v) for i, v in enumerate(SALES + ["0#123#1.5", "0#555#5", "x#1#1", "0#007#1"])],
+        "source_file string, line_no bigint, value string",
+    )
+    root = os.path.join(out_dir, "q")
+    result = jobs.quarantined_report(customers, sales, root)
+    assert [r["line"] for r in result.orderBy("line_no").collect()] == GOLDEN
+    assert report_text(os.path.join(root, "report")) == GOLDEN
+    q = spark.read.parquet(os.path.join(root, "quarantine"))
+    by_kind = lambda k: sorted(rows(q.where(F.col("kind") == k).select("source_file", "line_no", "value", "reason")))
+    assert by_kind("customer_rejects") == sorted(rows(customer_line_rejects(customers)))
+    assert by_kind("sale_rejects") == sorted(rows(sale_line_rejects(sales)))
+    assert sorted(r[2] for r in by_kind("unknown_customer_sales")) == ["0#007#1", "0#555#5"]

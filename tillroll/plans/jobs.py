@@ -160,6 +160,29 @@ def feed_rollup(customer_feed: DataFrame, sales_feed: DataFrame, tz: str | Colum
     return rollup(customers, sales.select("epoch_s", "customer_id", "amount"), tz=tz, on_missing="drop")
 
 
+def quarantine(customer_feed: DataFrame, sales_feed: DataFrame) -> DataFrame:
+    """Every line set aside from the raw feeds, in one table:
+    ``kind, source_file, line_no, value, reason``. ``kind`` is
+    ``customer_rejects`` or ``sale_rejects`` (malformed lines, with the
+    failing check as reason) or ``unknown_customer_sales`` (valid sales lines
+    whose customer has no valid line, reason ``unknown_customer``)."""
+    cust = classify_customer_lines(customer_feed)
+    sale = classify_sale_lines(sales_feed)
+    cols = ["source_file", "line_no", "value", "reason"]
+    customer_rejects = cust.where(F.col("reason").isNotNull()).select(F.lit("customer_rejects").alias("kind"), *cols)
+    sale_rejects = sale.where(F.col("reason").isNotNull()).select(F.lit("sale_rejects").alias("kind"), *cols)
+    good_customers = cust.where(F.col("reason").isNull()).select("customer_id")
+    good_sales = sale.where(F.col("reason").isNull()).select("source_file", "line_no", "value", "customer_id")
+    unknown = unknown_customer_sales(good_sales, good_customers).select(
+        F.lit("unknown_customer_sales").alias("kind"),
+        "source_file",
+        "line_no",
+        "value",
+        F.lit("unknown_customer").alias("reason"),
+    )
+    return customer_rejects.unionByName(sale_rejects).unionByName(unknown)
+
+
 def quarantined_report(
     customer_feed: DataFrame,
     sales_feed: DataFrame,
@@ -169,14 +192,14 @@ def quarantined_report(
 ) -> DataFrame:
     """The text report that never fails on bad input.
 
-    Writes ``<out_root>/customer_rejects``, ``<out_root>/sale_rejects`` and
-    ``<out_root>/unknown_customer_sales`` (Parquet) and the report folder
-    ``<out_root>/report``; returns the report as ``line_no, line``.
+    Writes the set-aside lines to ``<out_root>/quarantine`` (Parquet,
+    partitioned by ``kind``; see ``quarantine``) in one job, then the report
+    folder ``<out_root>/report``; returns the report as ``line_no, line``.
+    Each feed is read once per output.
     """
-    _, _, customer_rejects, sale_rejects, unknown = quarantined_feed_sales(customer_feed, sales_feed)
-    customer_rejects.write.mode("errorifexists").parquet(f"{out_root}/customer_rejects")
-    sale_rejects.write.mode("errorifexists").parquet(f"{out_root}/sale_rejects")
-    unknown.write.mode("errorifexists").parquet(f"{out_root}/unknown_customer_sales")
+    quarantine(customer_feed, sales_feed).write.mode("errorifexists").partitionBy("kind").parquet(
+        f"{out_root}/quarantine"
+    )
     totals = feed_rollup(customer_feed, sales_feed, tz=tz)
     return write_report(render_lines(totals, layout), f"{out_root}/report")
 
