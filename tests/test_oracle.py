@@ -58,6 +58,7 @@ ORACLES = {
     "streaming_sales_rollup": "sales_rollup",
     "streaming_sale_line_intake": "valid_sale_lines",
     "streaming_hourly_sales_watermarked": "on_time_hourly_sales",
+    "late_sales_by_state_day": "late_sales_by_state_day",
 }
 
 SLOW = {"incremental_rollup_merge"}

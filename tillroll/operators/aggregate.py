@@ -190,3 +190,54 @@ def approx_active_customers(
     return est.select(
         "state", "year", "month", F.greatest(F.col("n").cast("double"), F.lit(1.0)).alias("active_customers")
     )
+
+
+def late_sales_by_state_day(
+    sales: DataFrame, lookup: DataFrame, close_after_s: int = 48 * 3600
+) -> DataFrame:
+    """How late sales land, per state and UTC day of sale: ``sales`` (count),
+    ``late_sales`` and ``late_amount`` (sales received more than
+    ``close_after_s`` seconds after the end of their UTC hour, the ones an
+    hourly stream that closes at that delay sets aside) and
+    ``max_delay_s`` (longest wait from the end of the sale's hour to its
+    receipt, in whole seconds).
+
+    Sales are reduced per customer and day map-side before the state join.
+    """
+    hour_end = F.col("epoch_s") - F.pmod(F.col("epoch_s"), F.lit(3600)) + F.lit(3600)
+    delay = F.unix_seconds(F.col("received_at")) - hour_end
+    late = F.unix_micros(F.col("received_at")) > (hour_end + F.lit(close_after_s)) * F.lit(1_000_000)
+    day_no = ((F.col("epoch_s") - F.pmod(F.col("epoch_s"), F.lit(86400))) / F.lit(86400)).cast("bigint")
+    per_customer = (
+        sales.select("customer_id", day_no.alias("day_no"), delay.alias("delay"), late.alias("late"), "amount")
+        .groupBy("customer_id", "day_no")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.count_if("late").alias("late_sales"),
+            F.sum(F.when(F.col("late"), F.col("amount").cast("bigint")).otherwise(F.lit(0).cast("bigint"))).alias(
+                "late_amount"
+            ),
+            F.max("delay").alias("max_delay_s"),
+        )
+    )
+    per_state = (
+        attach_state(per_customer, lookup)
+        .groupBy("state", "day_no")
+        .agg(
+            F.sum("sales").cast("bigint").alias("sales"),
+            F.sum("late_sales").cast("bigint").alias("late_sales"),
+            F.sum("late_amount").cast("bigint").alias("late_amount"),
+            F.max("max_delay_s").cast("bigint").alias("max_delay_s"),
+        )
+    )
+    day = F.date_from_unix_date(F.col("day_no").cast("int"))
+    return per_state.select(
+        "state",
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
+        "sales",
+        "late_sales",
+        "late_amount",
+        "max_delay_s",
+    )

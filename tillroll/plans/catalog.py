@@ -121,6 +121,13 @@ def approx_active_customers_by_state_month(spark: SparkSession, tables_dir: str)
     )
 
 
+def late_sales_by_state_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and UTC day of sale: sales, how many and how much landed
+    more than 48 hours after their hour ended, and the longest delay."""
+    purchases = read_table(spark, tables_dir, "purchases").select("epoch_s", "customer_id", "amount", "received_at")
+    return aggregate.late_sales_by_state_day(purchases, lookup.customer_state_lookup(_shoppers(spark, tables_dir)))
+
+
 # Sales and customers -----------------------------------------------------------
 
 
