@@ -29,13 +29,23 @@ def feed_quality_summary(customer_feed: DataFrame, sales_feed: DataFrame) -> Dat
 
 def unknown_customer_sales(valid_sales: DataFrame, valid_customers: DataFrame) -> DataFrame:
     """Valid sales lines whose ``customer_id`` matches no valid customer
-    line (exact text). An anti-join against the distinct known ids, which
-    are broadcast when their measured size allows, so the sales are never
-    shuffled for it."""
+    line (exact text).
+
+    The distinct ids of the sales (reduced map-side, so a hot customer is one
+    row per task) are anti-joined with the known ids; the unknown ids found
+    are materialized once and, when their measured size allows, broadcast to
+    pick the sales lines, so the sales themselves are never shuffled.
+    Otherwise the sales are anti-joined with the known ids directly.
+    """
     known = valid_customers.select("customer_id").distinct()
-    if fits_broadcast(valid_customers.select("customer_id")):
-        known = F.broadcast(known)
-    return valid_sales.join(known, "customer_id", "left_anti").select(*valid_sales.columns)
+    unknown_ids = (
+        valid_sales.select("customer_id").distinct().join(known, "customer_id", "left_anti").checkpoint(eager=True)
+    )
+    if fits_broadcast(unknown_ids):
+        picked = valid_sales.join(F.broadcast(unknown_ids), "customer_id", "left_semi")
+    else:
+        picked = valid_sales.join(known, "customer_id", "left_anti")
+    return picked.select(*valid_sales.columns)
 
 
 def repeated_lines(valid_sales_feed: DataFrame) -> DataFrame:

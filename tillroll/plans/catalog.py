@@ -237,8 +237,7 @@ def repeated_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_state_drop_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sales lines of known customers with their state."""
-    _, sales, *_ = jobs.quarantined_feed_sales(_shopper_feed(spark, tables_dir), _purchase_feed(spark, tables_dir))
-    return sales
+    return jobs.known_feed_sales(_shopper_feed(spark, tables_dir), _purchase_feed(spark, tables_dir))
 
 
 def feed_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,36 +128,40 @@ def run_report(
     )
 
 
-def quarantined_feed_sales(customer_feed: DataFrame, sales_feed: DataFrame):
-    """Split both raw feeds into usable rows and quarantine.
-
-    Returns ``(customers, sales, customer_rejects, sale_rejects,
-    unknown_sales)``: valid customer lines, valid sales lines of known
-    customers, and the three kinds of set-aside lines.
-    """
-    cust = classify_customer_lines(customer_feed)
-    sale = classify_sale_lines(sales_feed)
-    good_customers = cust.where(F.col("reason").isNull()).select(
-        "source_file", "line_no", "customer_id", "address", "state"
+def feed_customers(customer_feed: DataFrame) -> DataFrame:
+    """Valid customer lines of a raw feed: ``source_file, line_no,
+    customer_id, address, state``."""
+    return (
+        classify_customer_lines(customer_feed)
+        .where(F.col("reason").isNull())
+        .select("source_file", "line_no", "customer_id", "address", "state")
     )
-    good_sales = sale.where(F.col("reason").isNull()).select(
-        "source_file", "line_no", "epoch_s", "customer_id", "amount"
+
+
+def feed_sales(sales_feed: DataFrame) -> DataFrame:
+    """Valid sales lines of a raw feed: ``source_file, line_no, epoch_s,
+    customer_id, amount``."""
+    return (
+        classify_sale_lines(sales_feed)
+        .where(F.col("reason").isNull())
+        .select("source_file", "line_no", "epoch_s", "customer_id", "amount")
     )
-    customer_rejects = cust.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
-    sale_rejects = sale.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
-    lookup = customer_state_lookup(good_customers)
-    known_sales = attach_state(good_sales, lookup, on_missing="drop", split_hot=True).select(
+
+
+def known_feed_sales(customer_feed: DataFrame, sales_feed: DataFrame) -> DataFrame:
+    """Valid sales lines of customers with a valid customer line, with the
+    greatest state over that customer's lines; lines of unknown customers
+    are left out."""
+    lookup = customer_state_lookup(feed_customers(customer_feed))
+    return attach_state(feed_sales(sales_feed), lookup, on_missing="drop", split_hot=True).select(
         "source_file", "line_no", "epoch_s", "customer_id", "amount", "state"
     )
-    unknown = unknown_customer_sales(good_sales, good_customers)
-    return good_customers, known_sales, customer_rejects, sale_rejects, unknown
 
 
 def feed_rollup(customer_feed: DataFrame, sales_feed: DataFrame, tz: str | Column = "UTC") -> DataFrame:
     """Five-grain totals over valid sales lines of known customers."""
-    customers, *_ = quarantined_feed_sales(customer_feed, sales_feed)
-    sales = classify_sale_lines(sales_feed).where(F.col("reason").isNull())
-    return rollup(customers, sales.select("epoch_s", "customer_id", "amount"), tz=tz, on_missing="drop")
+    sales = feed_sales(sales_feed).select("epoch_s", "customer_id", "amount")
+    return rollup(feed_customers(customer_feed), sales, tz=tz, on_missing="drop")
 
 
 def quarantine(customer_feed: DataFrame, sales_feed: DataFrame) -> DataFrame:
