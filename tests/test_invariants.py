@@ -100,3 +100,17 @@ def test_approx_active_customers_within_five_percent(spark, data_root):
     for key, n in exact.items():
         assert abs(est[key] - n) <= 0.05 * n
         assert est[key] >= 1.0
+
+
+def test_approx_active_customers_in_dense_groups(spark):
+    # Made-up sales: 300,000 distinct customers in one state and month, and
+    # a few in another, each buying twice.
+    ids = spark.range(300_000).select(F.col("id").cast("string").alias("customer_id"))
+    sales = ids.select(F.lit(1454284800).cast("bigint").alias("epoch_s"), "customer_id", F.lit(1).alias("amount"))
+    sales = sales.unionByName(sales)
+    customers = ids.select("customer_id", F.when(F.col("customer_id") < "100", "x NY").otherwise("x CA").alias("address"))
+    est = {r[0]: r[3] for r in rows(aggregate.approx_active_customers(sales, lookup.customer_state_lookup(customers)))}
+    exact = {r[0]: r[1] for r in rows(customers.groupBy(F.substring("address", 3, 2)).count())}
+    assert est.keys() == exact.keys()
+    for state, n in exact.items():
+        assert abs(est[state] - n) <= 0.05 * n

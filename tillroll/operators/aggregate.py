@@ -166,30 +166,29 @@ def add_rollups(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def approx_active_customers(
-    sales: DataFrame, lookup: DataFrame, rsd: float = 0.01, tz: str | Column = "UTC"
+    sales: DataFrame, lookup: DataFrame, lg_k: int = 14, tz: str | Column = "UTC"
 ) -> DataFrame:
     """``state, year, month, active_customers``: the number of distinct
-    buying customers per state and month, estimated with HyperLogLog++.
-
-    With a broadcastable lookup, sketches are merged map-side and no sale or
-    customer id is shuffled; otherwise sales are reduced to distinct
-    (customer, month) pairs map-side before the shuffle join. With relative standard deviation ``rsd`` = 1% a row is off
-    by more than 5% only at five standard deviations. An estimate is never
-    below 1 for a group that exists.
+    buying customers per state and month, estimated with HyperLogLog
+    sketches (``hll_sketch_agg``).
+
+    With ``lg_k`` = 14 the relative standard error is about 0.8%, so a row
+    is off by 5% only beyond six standard deviations; small groups are
+    counted almost exactly. Sketches are merged map-side and stay compact
+    for sparse groups, so a task ships one small sketch per group it saw.
+    With a broadcastable lookup no sale or customer id is shuffled;
+    otherwise sales are reduced to distinct (customer, month) pairs map-side
+    before the shuffle join. An estimate is never below 1.
     """
     parts = calendar_columns("epoch_s", tz)[:2]
     rows = sales.select("customer_id", *parts)
     if fits_broadcast(lookup):
         monthly = attach_state(rows, lookup, broadcast=True)
     else:
-        # One row per customer and month before the shuffle join.
         monthly = attach_state(rows.distinct(), lookup, broadcast=False)
-    est = monthly.groupBy("state", "year", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("n")
-    )
-    return est.select(
-        "state", "year", "month", F.greatest(F.col("n").cast("double"), F.lit(1.0)).alias("active_customers")
-    )
+    sketches = monthly.groupBy("state", "year", "month").agg(F.hll_sketch_agg("customer_id", lg_k).alias("_sketch"))
+    estimate = F.hll_sketch_estimate("_sketch").cast("double")
+    return sketches.select("state", "year", "month", F.greatest(estimate, F.lit(1.0)).alias("active_customers"))
 
 
 def late_sales_by_state_day(

@@ -220,7 +220,8 @@ def merge_sales_batch(
     if table.contains(batch_id):
         return False
     batch = sales_rollup(state_hour_sales(batch_sales, lookup, tz))
-    return table.commit(add_rollups(table.read(), batch), batch_id)
+    merged = add_rollups(table.read(), batch) if table.version() else batch
+    return table.commit(merged, batch_id)
 
 
 def receipt_periods(sales: DataFrame, period: str = "month") -> list[tuple[str, datetime, datetime]]:
