@@ -1,4 +1,4 @@
-"""Every catalog query against its reference SQL, run by DuckDB over the
+"""Every catalog query against its expected-result SQL, run by DuckDB over the
 same Parquet tables (the smallest scale and the folder of odd rows)."""
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ import pytest
 
 from tests.conftest import TABLES, rows
 from tillroll.plans import catalog
-from tillroll.plans.sql import reference_sql
+from tillroll.plans.sql import expected_sql
 
-# Catalog query -> reference SQL file stating its result.
+# Catalog query -> expected-result SQL file stating its result.
 ORACLES = {
     "sales_by_hour": "sales_by_hour",
     "sales_by_day": "sales_by_day",
@@ -73,13 +73,13 @@ def _duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_expected_sql(spark, data_root, scale, name):
     if name in SLOW and scale != "sf0.001":
         pytest.skip("replays every receipt period; covered at the smallest scale")
     folder = os.path.join(data_root, scale)
     got = collections.Counter(rows(getattr(catalog, name)(spark, folder)))
     expected = collections.Counter(
-        tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in _duck(folder).execute(reference_sql(ORACLES[name])).fetchall()
+        tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in _duck(folder).execute(expected_sql(ORACLES[name])).fetchall()
     )
     assert got == expected
 

@@ -1,4 +1,4 @@
-"""Reference SQL, in the DuckDB dialect, stating what the catalog queries
+"""Expected-result SQL, in the DuckDB dialect, stating what the catalog queries
 return. Each file is self-contained over the tables registered as views of
 the same names (``shoppers``, ``purchases``, ``shopper_feed``,
 ``purchase_feed``); the tests compare the Spark queries against them."""
@@ -10,11 +10,11 @@ from pathlib import Path
 _DIR = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The text of ``<name>.sql``."""
     return (_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all reference SQL files."""
+def expected_sql_names() -> list[str]:
+    """Names of all expected-result SQL files."""
     return sorted(p.stem for p in _DIR.glob("*.sql"))
