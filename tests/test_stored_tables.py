@@ -86,3 +86,18 @@ def test_upsert_customer_files_merges_every_file(spark, tmp_path):
     table = jobs.upsert_customer_files(spark, lines, str(tmp_path / "lookup"))
     assert len(table.log()) == len(FILES)
     assert sorted(rows(table.read())) == sorted(rows(lookup.customer_state_lookup(valid_customer_lines(lines))))
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_merge_greatest_states_with_either_plan(spark, threshold):
+    current = spark.createDataFrame([("1", "CA"), ("2", "NY"), ("3", "ca")], "customer_id string, state string")
+    updates = spark.createDataFrame(
+        [("1", "AZ"), ("2", "WA"), ("2", "NV"), ("4", "TX"), ("4", "TX")], "customer_id string, state string"
+    )
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        merged = sorted(rows(lookup.merge_greatest_states(current, updates)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert merged == [("1", "CA"), ("2", "WA"), ("3", "ca"), ("4", "TX")]

@@ -23,7 +23,7 @@ from tillroll.operators.aggregate import (
     wrapped_rollup,
 )
 from tillroll.operators.enrich import attach_state, fits_broadcast
-from tillroll.operators.lookup import customer_state_lookup, customer_states
+from tillroll.operators.lookup import customer_state_lookup, customer_states, merge_greatest_states
 from tillroll.operators.quality import unknown_customer_sales
 from tillroll.operators.report import render_lines, write_report
 from tillroll.sources.lines import (
@@ -287,8 +287,7 @@ def merge_customer_file(table: SnapshotTable, lines: DataFrame, batch_id: str, q
     rejects = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
     rejects.write.mode("errorifexists").parquet(f"{quarantine_root}/{_safe(batch_id)}")
     good = classified.where(F.col("reason").isNull()).select("customer_id", "state")
-    merged = table.read().unionByName(good).groupBy("customer_id").agg(F.max("state").alias("state"))
-    return table.commit(merged, batch_id)
+    return table.commit(merge_greatest_states(table.read(), good), batch_id)
 
 
 def _safe(name: str) -> str:
