@@ -192,3 +192,21 @@ def test_quarantined_report_sets_bad_lines_aside(spark, out_dir):
     assert by_kind("customer_rejects") == sorted(rows(customer_line_rejects(customers)))
     assert by_kind("sale_rejects") == sorted(rows(sale_line_rejects(sales)))
     assert sorted(r[2] for r in by_kind("unknown_customer_sales")) == ["0#007#1", "0#555#5"]
+
+
+def test_quarantined_report_reruns_after_a_stop(spark, out_dir):
+    customers = spark.createDataFrame([("c.txt", i + 1, v) for i, v in enumerate(CUSTOMERS)], "source_file string, line_no bigint, value string")
+    # Made-up sales lines; one is deliberately malformed.
+    sales = spark.createDataFrame(
+        [("s.txt", i + 1, v) for i, v in enumerate(SALES + ["0#1#x"])], "source_file string, line_no bigint, value string"
+    )
+    root = os.path.join(out_dir, "q")
+    from tillroll.sources.report_io import publish
+
+    # A run that stopped after its quarantine.
+    publish(jobs.quarantine(customers, sales), os.path.join(root, "quarantine"), partition_by=["kind"])
+    jobs.quarantined_report(customers, sales, root)
+    assert report_text(os.path.join(root, "report")) == GOLDEN
+    assert spark.read.parquet(os.path.join(root, "quarantine")).count() == 1
+    with pytest.raises(FileExistsError):
+        jobs.quarantined_report(customers, sales, root)

@@ -101,3 +101,18 @@ def test_merge_greatest_states_with_either_plan(spark, threshold):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert merged == [("1", "CA"), ("2", "WA"), ("3", "ca"), ("4", "TX")]
+
+
+def test_customer_file_merge_resumes_after_a_stop(spark, tmp_path):
+    lines = feed(spark)
+    root = str(tmp_path / "lookup")
+    table = SnapshotTable(spark, root, jobs.LOOKUP_SCHEMA)
+    one = lines.where(F.col("source_file") == "landing/a.txt")
+    # A stopped merge: its quarantine was written, its snapshot never committed.
+    rejects = customer_line_rejects(one)
+    from tillroll.sources.report_io import publish
+
+    publish(rejects, f"{root}/rejects/{jobs._safe('landing/a.txt')}")
+    assert jobs.merge_customer_file(table, one, "landing/a.txt", f"{root}/rejects")
+    assert sorted(rows(spark.read.parquet(f"{root}/rejects/*"))) == sorted(rows(rejects))
+    assert sorted(rows(table.read())) == sorted(rows(lookup.customer_state_lookup(valid_customer_lines(one))))

@@ -33,6 +33,7 @@ from tillroll.sources.lines import (
     parse_sale_lines,
     scan_lines,
 )
+from tillroll.sources.report_io import publish
 from tillroll.sources.snapshots import SnapshotTable
 
 ROLLUP_SCHEMA = StructType(
@@ -199,11 +200,11 @@ def quarantined_report(
     Writes the set-aside lines to ``<out_root>/quarantine`` (Parquet,
     partitioned by ``kind``; see ``quarantine``) in one job, then the report
     folder ``<out_root>/report``; returns the report as ``line_no, line``.
-    Each feed is read once per output.
+    Each feed is read once per output. A rerun after a stop keeps a
+    completed quarantine (the same feeds give the same lines) and fails only
+    when the report is complete too.
     """
-    quarantine(customer_feed, sales_feed).write.mode("errorifexists").partitionBy("kind").parquet(
-        f"{out_root}/quarantine"
-    )
+    publish(quarantine(customer_feed, sales_feed), f"{out_root}/quarantine", if_complete="skip", partition_by=["kind"])
     totals = feed_rollup(customer_feed, sales_feed, tz=tz)
     return write_report(render_lines(totals, layout), f"{out_root}/report")
 
@@ -285,7 +286,7 @@ def merge_customer_file(table: SnapshotTable, lines: DataFrame, batch_id: str, q
         return False
     classified = classify_customer_lines(lines)
     rejects = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
-    rejects.write.mode("errorifexists").parquet(f"{quarantine_root}/{_safe(batch_id)}")
+    publish(rejects, f"{quarantine_root}/{_safe(batch_id)}", if_complete="skip")
     good = classified.where(F.col("reason").isNull()).select("customer_id", "state")
     return table.commit(merge_greatest_states(table.read(), good), batch_id)
 

@@ -8,7 +8,7 @@ from tillroll.sources.lines import (
     parse_sale_lines,
     scan_lines,
 )
-from tillroll.sources.report_io import publish_text, read_report_lines, report_rows
+from tillroll.sources.report_io import publish, publish_text, read_report_lines, report_rows
 from tillroll.sources.snapshots import SnapshotTable
 from tillroll.sources.storage import new_output_path, shared_dir
 from tillroll.sources.tables import read_table
@@ -20,6 +20,7 @@ __all__ = [
     "new_output_path",
     "parse_customer_lines",
     "parse_sale_lines",
+    "publish",
     "publish_text",
     "read_report_lines",
     "read_table",
