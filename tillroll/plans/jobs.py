@@ -1,8 +1,9 @@
 """Whole jobs: from inputs to a rollup, a written report or a stored table.
 
-Each job is one lazy plan per output; Spark runs it when the output is
-written. Jobs take DataFrames and paths and never change the session's
-configuration.
+Each job builds one plan per output, which Spark runs when the output is
+written or collected; small measuring jobs run first where a join strategy
+depends on a size. Jobs take DataFrames and paths and never change the
+session's configuration.
 """
 
 from __future__ import annotations
