@@ -210,3 +210,19 @@ def test_quarantined_report_reruns_after_a_stop(spark, out_dir):
     assert spark.read.parquet(os.path.join(root, "quarantine")).count() == 1
     with pytest.raises(FileExistsError):
         jobs.quarantined_report(customers, sales, root)
+
+
+@pytest.mark.parametrize("bad_customer", [True, False])
+def test_malformed_line_writes_nothing(spark, out_dir, bad_customer):
+    # Made-up inputs; one line is deliberately malformed.
+    customers = CUSTOMERS + (["9#only-two-fields"] if bad_customer else [])
+    sales = SALES + ([] if bad_customer else ["1454284800#123#12.5"])
+    target = os.path.join(out_dir, "report")
+    with pytest.raises(Exception, match="malformed"):
+        jobs.report_from_lines(
+            spark.createDataFrame([(c,) for c in customers], "value string"),
+            spark.createDataFrame([(s,) for s in sales], "value string"),
+            target,
+        )
+    assert not os.path.exists(target)
+    assert not [n for n in os.listdir(out_dir) if n.startswith(".report.staging")]
