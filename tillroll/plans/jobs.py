@@ -240,6 +240,8 @@ def receipt_periods(sales: DataFrame, period: str = "month") -> list[tuple[str,
         if period == "day"
         else sales.select(F.year(wall).alias("y"), F.month(wall).alias("m")).distinct().collect()
     )
+    if any(r["y"] is None for r in starts):
+        raise ValueError("some sales have no received_at, so they belong to no batch")
     periods = set()
     for r in starts:
         if period == "day":

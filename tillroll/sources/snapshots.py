@@ -14,6 +14,7 @@ between merges.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,10 @@ from pyspark.sql.types import StructType
 from tillroll.sources.storage import create_marker, list_names
 
 
+# Name of a commit marker: version, snapshot id, hex-encoded batch id.
+_MARKER = re.compile(r"v([0-9]{10})\.([0-9a-f]{32})\.((?:[0-9a-f]{2})*)")
+
+
 class SnapshotTable:
     """A table at ``root`` with the given schema."""
 
@@ -35,10 +40,10 @@ class SnapshotTable:
         """``(version, snapshot, batch_id)`` of every commit, oldest first."""
         entries = []
         for name in list_names(self.spark, self.log_path):
-            if not name.startswith("v"):
-                continue
-            version, snapshot, batch_hex = name[1:].split(".", 2)
-            entries.append((int(version), snapshot, bytes.fromhex(batch_hex).decode("utf-8")))
+            match = _MARKER.fullmatch(name)
+            if match:
+                version, snapshot, batch_hex = match.groups()
+                entries.append((int(version), snapshot, bytes.fromhex(batch_hex).decode("utf-8")))
         return sorted(entries)
 
     def _snapshot_path(self, version: int, snapshot: str) -> str:
