@@ -25,7 +25,7 @@ from tillroll.operators.lookup import (
     nonstandard_state_customers,
 )
 from tillroll.operators.quality import feed_quality_summary, repeated_lines, unknown_customer_sales
-from tillroll.operators.report import number_lines, render_lines, sorted_report, write_report
+from tillroll.operators.report import number_lines, render_lines, sorted_report, with_header, write_report
 
 __all__ = [
     "GRAINS",
@@ -56,6 +56,7 @@ __all__ = [
     "state_hour_sales",
     "union_of_grains",
     "unknown_customer_sales",
+    "with_header",
     "wrapped_rollup",
     "write_report",
 ]
