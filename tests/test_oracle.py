@@ -59,6 +59,7 @@ ORACLES = {
     "streaming_sale_line_intake": "valid_sale_lines",
     "streaming_hourly_sales_watermarked": "on_time_hourly_sales",
     "late_sales_by_state_day": "late_sales_by_state_day",
+    "report_diff": "report_diff",
 }
 
 SLOW = {"incremental_rollup_merge"}

@@ -226,3 +226,22 @@ def test_malformed_line_writes_nothing(spark, out_dir, bad_customer):
         )
     assert not os.path.exists(target)
     assert not [n for n in os.listdir(out_dir) if n.startswith(".report.staging")]
+
+
+def test_report_differences(spark):
+    from tillroll.operators.report import report_differences
+
+    # Made-up report lines for the test.
+    a = [HEADER, "CA#####9", "CA#2016#####9", "CA#2016#2###9", "NY#####4", "NY#2016#####4"]
+    b = [HEADER, "CA#####9", "CA#2016####-7", "CA#2016#2###9", "NY#####4", "TX#####1"]
+    diff = report_differences(
+        spark.createDataFrame([(x,) for x in a], "line string"), spark.createDataFrame([(x,) for x in b], "line string")
+    )
+    assert sorted(rows(diff), key=str) == sorted(
+        [
+            ("year", "CA", 2016, None, None, None, 9, -7),
+            ("year", "NY", 2016, None, None, None, 4, None),
+            ("state", "TX", None, None, None, None, None, 1),
+        ],
+        key=str,
+    )

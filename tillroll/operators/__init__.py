@@ -25,7 +25,14 @@ from tillroll.operators.lookup import (
     nonstandard_state_customers,
 )
 from tillroll.operators.quality import feed_quality_summary, repeated_lines, unknown_customer_sales
-from tillroll.operators.report import number_lines, render_lines, sorted_report, with_header, write_report
+from tillroll.operators.report import (
+    number_lines,
+    render_lines,
+    report_differences,
+    sorted_report,
+    with_header,
+    write_report,
+)
 
 __all__ = [
     "GRAINS",
@@ -49,6 +56,7 @@ __all__ = [
     "overflow_rows",
     "render_lines",
     "repeated_lines",
+    "report_differences",
     "sales_by_grain",
     "sales_rollup",
     "sales_with_state",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import executor_zone
 from tillroll.operators import aggregate, enrich, lookup, quality
-from tillroll.operators.report import render_lines
+from tillroll.operators.report import render_lines, report_differences
 from tillroll.plans import jobs
 from tillroll.sources import lines as text
 from tillroll.sources.report_io import read_report_lines, report_rows
@@ -321,6 +321,17 @@ def parse_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_rows(read_report_lines(spark, path))
 
 
+def report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the exact report and the report with 32-bit wrapped totals from
+    the tables, read both back, and list the rows whose totals differ: the
+    rows an old 32-bit report got wrong."""
+    shoppers, purchases = _shoppers(spark, tables_dir), _purchases(spark, tables_dir)
+    exact, wrapped = new_output_path(spark, "report_exact"), new_output_path(spark, "report_wrapped")
+    jobs.report(shoppers, purchases, exact)
+    jobs.report(shoppers, purchases, wrapped, wrap_int32=True)
+    return report_differences(read_report_lines(spark, exact), read_report_lines(spark, wrapped))
+
+
 # Stored tables and streams ------------------------------------------------------
 
 
