@@ -101,3 +101,26 @@ def test_rollup_equals_brute_force(spark, sales):
     assert got == expected
     wrapped = {r[:6]: r[6] for r in rows(jobs.rollup(c, s, wrap_int32=True))}
     assert wrapped == {k: ((v + 2**31) % 2**32) - 2**31 for k, v in expected.items()}
+
+
+ZONES = ["America/Los_Angeles", "Asia/Kolkata", "Australia/Lord_Howe", "UTC"]
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=-(2**31), max_value=2**32), min_size=1, max_size=80))
+def test_calendar_parts_equal_zoneinfo(spark, epochs):
+    from zoneinfo import ZoneInfo
+
+    from tillroll.functions import calendar_columns, hour_number, hour_parts
+
+    df = spark.createDataFrame([(e,) for e in epochs], "epoch_s bigint")
+    for zone in ZONES:
+        got = rows(df.select(*calendar_columns("epoch_s", zone)))
+        via_hours = rows(df.select(hour_number("epoch_s", zone).alias("h")).select(*hour_parts("h")))
+        tz = ZoneInfo(zone)
+        expected = []
+        for e in epochs:
+            t = datetime.datetime.fromtimestamp(e, tz)
+            expected.append((t.year, t.month, t.day, t.hour))
+        assert got == expected, zone
+        assert via_hours == expected, zone
