@@ -12,7 +12,7 @@ from tests.conftest import rows
 from tillroll.operators import lookup
 from tillroll.plans import jobs
 from tillroll.sources.lines import customer_line_rejects, valid_customer_lines
-from tillroll.sources.snapshots import SnapshotTable
+from tillroll.sources.snapshots import MergedTable
 from tillroll.sources.tables import read_table
 
 
@@ -22,18 +22,36 @@ def odd(spark, data_root):
     return read_table(spark, folder, "shoppers").select("customer_id", "address"), read_table(spark, folder, "purchases")
 
 
-def test_snapshot_table_merges_a_batch_once(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "t"), jobs.LOOKUP_SCHEMA)
+def test_merged_table_merges_a_batch_once(spark, tmp_path):
+    table = jobs.lookup_table(spark, str(tmp_path / "t"))
     assert rows(table.read()) == []
-    a = spark.createDataFrame([("1", "CA")], "customer_id string, state string")
+    a = spark.createDataFrame([("1", "CA"), ("1", "AZ")], "customer_id string, state string")
     b = spark.createDataFrame([("2", "NY")], "customer_id string, state string")
+    c = spark.createDataFrame([("1", "NV"), ("2", "CA")], "customer_id string, state string")
     assert table.commit(a, "file/a.txt")
     assert not table.commit(b, "file/a.txt")
     assert rows(table.read()) == [("1", "CA")]
     assert table.commit(b, "file/b.txt")
-    assert rows(table.read()) == [("2", "NY")]
-    assert [v for v, _, _ in table.log()] == [1, 2]
-    assert table.contains("file/a.txt") and not table.contains("file/c.txt")
+    assert table.commit(c, "file/c.txt")
+    assert sorted(rows(table.read())) == [("1", "NV"), ("2", "NY")]
+    assert [(seq, kind) for seq, kind, _, _ in table.log()] == [(1, "d"), (2, "d"), (3, "d")]
+    assert table.contains("file/a.txt") and not table.contains("file/d.txt")
+
+
+def test_merged_table_compacts_without_changing_its_content(spark, tmp_path):
+    schema = "k string, n bigint"
+    table = MergedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, ["k"], {"n": "sum"}, compact_every=3)
+    expected = {}
+    for i in range(7):
+        batch = [(str(j % 4), i * 10 + j) for j in range(i + 1)]
+        for k, n in batch:
+            expected[k] = expected.get(k, 0) + n
+        assert table.commit(spark.createDataFrame(batch, schema), f"batch-{i}")
+        assert dict(rows(table.read())) == expected
+    kinds = [kind for _, kind, _, _ in table.log()]
+    assert kinds.count("b") == 2 and kinds.count("d") == 7
+    assert not table.commit(spark.createDataFrame([("0", 1)], schema), "batch-0")
+    assert dict(rows(table.read())) == expected
 
 
 def test_backfill_equals_rollup_and_resumes(spark, odd, tmp_path):
@@ -41,7 +59,7 @@ def test_backfill_equals_rollup_and_resumes(spark, odd, tmp_path):
     purchases = purchases.where(F.col("received_at") < F.lit("2016-02-01").cast("timestamp"))
     root = str(tmp_path / "rollup")
     periods = jobs.receipt_periods(purchases, "day")
-    table = SnapshotTable(spark, root, jobs.ROLLUP_SCHEMA)
+    table = jobs.rollup_table(spark, root)
     lk = lookup.customer_state_lookup(customers)
     # A backfill that stopped after a few days; the rerun must skip them.
     for batch_id, start, end in periods[:3]:
@@ -70,7 +88,7 @@ def feed(spark):
 def test_customer_lookup_upsert_in_any_order(spark, tmp_path, order):
     lines = feed(spark)
     root = str(tmp_path / "lookup")
-    table = SnapshotTable(spark, root, jobs.LOOKUP_SCHEMA)
+    table = jobs.lookup_table(spark, root)
     for name in order:
         jobs.merge_customer_file(table, lines.where(F.col("source_file") == name), name, f"{root}/rejects")
         jobs.merge_customer_file(table, lines.where(F.col("source_file") == name), name, f"{root}/rejects")
@@ -106,7 +124,7 @@ def test_merge_greatest_states_with_either_plan(spark, threshold):
 def test_customer_file_merge_resumes_after_a_stop(spark, tmp_path):
     lines = feed(spark)
     root = str(tmp_path / "lookup")
-    table = SnapshotTable(spark, root, jobs.LOOKUP_SCHEMA)
+    table = jobs.lookup_table(spark, root)
     one = lines.where(F.col("source_file") == "landing/a.txt")
     # A stopped merge: its quarantine was written, its snapshot never committed.
     rejects = customer_line_rejects(one)

@@ -15,7 +15,6 @@ from tests.conftest import rows
 from tillroll.operators import lookup
 from tillroll.plans import jobs
 from tillroll.sources.lines import sale_line_rejects, valid_sale_lines
-from tillroll.sources.snapshots import SnapshotTable
 from tillroll.sources.tables import read_table
 from tillroll.streaming.hourly import hourly_table, on_time, start_hourly_sales
 from tillroll.streaming.intake import start_sale_line_intake
@@ -62,7 +61,7 @@ def test_rollup_stream_survives_restarts_and_replays(spark, odd, tmp_path):
     # The first epoch is merged, as if a run had stored it and stopped
     # before its checkpoint recorded the epoch: the replay must be skipped.
     first = spark.read.parquet(landing).select("epoch_s", "customer_id", "amount")
-    table = SnapshotTable(spark, f"{root}/table", jobs.ROLLUP_SCHEMA)
+    table = jobs.rollup_table(spark, f"{root}/table")
     jobs.merge_sales_batch(table, first, lookup.customer_state_lookup(customers), "epoch-000000000000")
     run()
     publish(pieces[1], landing)

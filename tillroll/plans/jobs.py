@@ -18,13 +18,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tillroll.functions.calendar import wall_clock
 from tillroll.functions.render import LAYOUTS
 from tillroll.operators.aggregate import (
-    add_rollups,
     sales_rollup,
     state_hour_sales,
     wrapped_rollup,
 )
 from tillroll.operators.enrich import attach_state, fits_broadcast
-from tillroll.operators.lookup import customer_state_lookup, customer_states, merge_greatest_states
+from tillroll.operators.lookup import customer_state_lookup, customer_states
 from tillroll.operators.quality import unknown_customer_sales
 from tillroll.operators.report import render_lines, write_report
 from tillroll.sources.lines import (
@@ -35,7 +34,7 @@ from tillroll.sources.lines import (
     scan_lines,
 )
 from tillroll.sources.report_io import publish
-from tillroll.sources.snapshots import SnapshotTable
+from tillroll.sources.snapshots import MergedTable
 
 ROLLUP_SCHEMA = StructType(
     [
@@ -52,6 +51,17 @@ ROLLUP_SCHEMA = StructType(
 LOOKUP_SCHEMA = StructType([StructField("customer_id", StringType()), StructField("state", StringType())])
 
 
+def rollup_table(spark: SparkSession, root: str) -> MergedTable:
+    """The stored five-grain rollup at ``root``: totals add up per group."""
+    return MergedTable(spark, root, ROLLUP_SCHEMA, ["grain", "state", "year", "month", "day", "hour"], {"sales": "sum"})
+
+
+def lookup_table(spark: SparkSession, root: str) -> MergedTable:
+    """The stored customer lookup at ``root``: each id keeps its greatest
+    state, so files may be merged in any order."""
+    return MergedTable(spark, root, LOOKUP_SCHEMA, ["customer_id"], {"state": "max"})
+
+
 def state_hours(
     customers: DataFrame, sales: DataFrame, tz: str | Column = "UTC", on_missing: str = "error"
 ) -> DataFrame:
@@ -211,7 +221,7 @@ def quarantined_report(
 
 
 def merge_sales_batch(
-    table: SnapshotTable,
+    table: MergedTable,
     batch_sales: DataFrame,
     lookup: DataFrame,
     batch_id: str,
@@ -221,9 +231,7 @@ def merge_sales_batch(
     merged before. An unknown customer fails the merge and stores nothing."""
     if table.contains(batch_id):
         return False
-    batch = sales_rollup(state_hour_sales(batch_sales, lookup, tz))
-    merged = add_rollups(table.read(), batch) if table.version() else batch
-    return table.commit(merged, batch_id)
+    return table.commit(sales_rollup(state_hour_sales(batch_sales, lookup, tz)), batch_id)
 
 
 def receipt_periods(sales: DataFrame, period: str = "month") -> list[tuple[str, datetime, datetime]]:
@@ -265,14 +273,14 @@ def backfill_rollup(
     table_root: str,
     period: str = "month",
     tz: str | Column = "UTC",
-) -> SnapshotTable:
+) -> MergedTable:
     """Replay ``sales`` (with ``received_at``) into the stored rollup at
     ``table_root`` one receipt period at a time, in order, as the batches
     would have landed. Each batch is a ``received_at`` range, which the
     Parquet scan prunes by row-group statistics. Periods already merged are
     skipped, so a stopped backfill resumes where it stopped. The lookup is
     checkpointed once and shared by all batches."""
-    table = SnapshotTable(spark, table_root, ROLLUP_SCHEMA)
+    table = rollup_table(spark, table_root)
     lookup = customer_state_lookup(customers).checkpoint(eager=True)
     received = F.col("received_at")
     for batch_id, start, end in receipt_periods(sales, period):
@@ -281,7 +289,7 @@ def backfill_rollup(
     return table
 
 
-def merge_customer_file(table: SnapshotTable, lines: DataFrame, batch_id: str, quarantine_root: str) -> bool:
+def merge_customer_file(table: MergedTable, lines: DataFrame, batch_id: str, quarantine_root: str) -> bool:
     """Merge one landed customer file (``source_file, line_no, value``) into
     the stored lookup. A state is replaced only by a greater one, so files
     may arrive in any order. Bad lines go to ``<quarantine_root>/<batch>``."""
@@ -291,7 +299,7 @@ def merge_customer_file(table: SnapshotTable, lines: DataFrame, batch_id: str, q
     rejects = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
     publish(rejects, f"{quarantine_root}/{_safe(batch_id)}", if_complete="skip")
     good = classified.where(F.col("reason").isNull()).select("customer_id", "state")
-    return table.commit(merge_greatest_states(table.read(), good), batch_id)
+    return table.commit(good, batch_id)
 
 
 def _safe(name: str) -> str:
@@ -299,10 +307,10 @@ def _safe(name: str) -> str:
     return hashlib.sha1(name.encode("utf-8")).hexdigest()
 
 
-def upsert_customer_files(spark: SparkSession, customer_feed: DataFrame, table_root: str) -> SnapshotTable:
+def upsert_customer_files(spark: SparkSession, customer_feed: DataFrame, table_root: str) -> MergedTable:
     """Merge every landed file of a customer feed into the stored lookup at
     ``table_root``, one ``source_file`` at a time; merged files are skipped."""
-    table = SnapshotTable(spark, table_root, LOOKUP_SCHEMA)
+    table = lookup_table(spark, table_root)
     files = [r["source_file"] for r in customer_feed.select("source_file").distinct().orderBy("source_file").collect()]
     for name in files:
         merge_customer_file(table, customer_feed.where(F.col("source_file") == name), name, f"{table_root}/rejects")

@@ -9,12 +9,12 @@ from tillroll.sources.lines import (
     scan_lines,
 )
 from tillroll.sources.report_io import publish, publish_text, read_report_lines, report_rows
-from tillroll.sources.snapshots import SnapshotTable
+from tillroll.sources.snapshots import MergedTable
 from tillroll.sources.storage import new_output_path, shared_dir
 from tillroll.sources.tables import read_table
 
 __all__ = [
-    "SnapshotTable",
+    "MergedTable",
     "classify_customer_lines",
     "classify_sale_lines",
     "new_output_path",

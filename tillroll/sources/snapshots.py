@@ -1,15 +1,21 @@
-"""A stored table updated by merging batches, with exactly-once batches.
-
-Without a transactional table format, a table is kept as immutable Parquet
-snapshots plus a commit log. Merging a batch writes a whole new snapshot,
-then creates one empty marker file ``commits/v<version>.<snapshot>.<batch>``
-(the batch id hex-encoded); creating it fails if another writer took that
-version. Readers use the snapshot of the highest committed version. A merge
-that stops part-way leaves only an unreferenced snapshot folder, so the
-table stays as it was, and a batch id already in the log is never merged
-twice. The log is read with one folder listing, without a Spark job. Every
-merge reads the previous snapshot from storage, which also cuts the lineage
-between merges.
+"""A stored keyed table updated by merging batches, exactly once per batch.
+
+Without a transactional table format, a table whose merges are a per-key
+``sum`` or ``max`` is kept as immutable Parquet folders plus a commit log:
+
+* merging a batch writes only that batch's rows, combined per key, as a
+  *delta* folder, then creates one empty marker file
+  ``commits/d<seq>.<folder id>.<batch id in hex>``;
+* every ``compact_every`` deltas, the current table is written as a new
+  *base* folder with marker ``commits/b<seq>.<folder id>.``;
+* readers take the newest base and the deltas after it and combine them
+  per key.
+
+So a merge writes the size of its batch, not of the table; creating a
+marker fails if another writer took that sequence number; a merge that
+stops part-way leaves only an unreferenced folder, so the table stays as it
+was; and a batch id already in the log is never merged twice. The log is
+read with one folder listing, without a Spark job. Old folders are kept.
 """
 
 from __future__ import annotations
@@ -18,66 +24,106 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.storage import create_marker, list_names
 
-
-# Name of a commit marker: version, snapshot id, hex-encoded batch id.
-_MARKER = re.compile(r"v([0-9]{10})\.([0-9a-f]{32})\.((?:[0-9a-f]{2})*)")
-
-
-class SnapshotTable:
-    """A table at ``root`` with the given schema."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+# Name of a commit marker: kind (d = delta, b = base), sequence number,
+# folder id, hex-encoded batch id (empty for a base).
+_MARKER = re.compile(r"([db])([0-9]{10})\.([0-9a-f]{32})\.((?:[0-9a-f]{2})*)")
+
+COMBINE = ("sum", "max")
+
+
+class MergedTable:
+    """A table at ``root`` with the given schema, unique on ``keys``; each
+    other column is combined per key with ``combine[column]`` (``"sum"`` or
+    ``"max"``)."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: list[str],
+        combine: dict[str, str],
+        compact_every: int = 32,
+    ):
+        if set(keys) | set(combine) != set(schema.fieldNames()) or set(keys) & set(combine):
+            raise ValueError("every column must be a key or have a combine function, not both")
+        if any(how not in COMBINE for how in combine.values()):
+            raise ValueError(f"combine functions must be among {COMBINE}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = list(keys)
+        self.combine = dict(combine)
+        self.compact_every = compact_every
         self.log_path = f"{self.root}/commits"
 
-    def log(self) -> list[tuple[int, str, str]]:
-        """``(version, snapshot, batch_id)`` of every commit, oldest first."""
+    def log(self) -> list[tuple[int, str, str, str]]:
+        """``(seq, kind, folder id, batch_id)`` of every commit, oldest first."""
         entries = []
         for name in list_names(self.spark, self.log_path):
             match = _MARKER.fullmatch(name)
             if match:
-                version, snapshot, batch_hex = match.groups()
-                entries.append((int(version), snapshot, bytes.fromhex(batch_hex).decode("utf-8")))
+                kind, seq, folder, batch_hex = match.groups()
+                entries.append((int(seq), kind, folder, bytes.fromhex(batch_hex).decode("utf-8")))
         return sorted(entries)
 
-    def _snapshot_path(self, version: int, snapshot: str) -> str:
-        return f"{self.root}/snapshots/v{version:010d}-{snapshot}"
+    def _folder(self, seq: int, kind: str, folder: str) -> str:
+        return f"{self.root}/data/{kind}{seq:010d}-{folder}"
 
     def contains(self, batch_id: str) -> bool:
         """True when the batch has been merged."""
-        return any(b == batch_id for _, _, b in self.log())
+        return any(kind == "d" and b == batch_id for _, kind, _, b in self.log())
 
-    def version(self) -> int:
-        """The current version, 0 before the first merge."""
-        log = self.log()
-        return log[-1][0] if log else 0
+    def _live(self, log) -> list[tuple[int, str, str, str]]:
+        """The newest base and the deltas after it."""
+        bases = [i for i, entry in enumerate(log) if entry[1] == "b"]
+        return log[bases[-1] :] if bases else log
+
+    def _combined(self, df: DataFrame) -> DataFrame:
+        aggs = [
+            (F.sum(c) if how == "sum" else F.max(c)).cast(self.schema[c].dataType).alias(c)
+            for c, how in self.combine.items()
+        ]
+        return df.groupBy(*self.keys).agg(*aggs).select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
-        """The current table (empty before the first merge)."""
-        log = self.log()
-        if not log:
+        """The current table: one row per key (empty before the first merge)."""
+        live = self._live(self.log())
+        if not live:
             return self.spark.createDataFrame([], self.schema)
-        version, snapshot, _ = log[-1]
-        return self.spark.read.schema(self.schema).parquet(self._snapshot_path(version, snapshot))
-
-    def commit(self, table: DataFrame, batch_id: str) -> bool:
-        """Store ``table`` as the new current table for ``batch_id``.
-        Returns False, and stores nothing, when the batch was merged before."""
+        folders = [self._folder(seq, kind, folder) for seq, kind, folder, _ in live]
+        df = self.spark.read.schema(self.schema).parquet(*folders)
+        return df if len(folders) == 1 else self._combined(df)
+
+    def _write(self, df: DataFrame, kind: str, batch_id: str, seq: int) -> None:
+        folder = uuid.uuid4().hex
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._folder(seq, kind, folder))
+        marker = f"{self.log_path}/{kind}{seq:010d}.{folder}.{batch_id.encode('utf-8').hex()}"
+        if not create_marker(self.spark, marker, lambda name: name[1:11] == f"{seq:010d}"):
+            raise RuntimeError(f"commit {seq} of {self.root} was made by another writer")
+
+    def commit(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge ``batch`` (rows of the table's schema, keys may repeat) as
+        ``batch_id``. Returns False, and stores nothing, when the batch was
+        merged before. Compacts after every ``compact_every`` deltas."""
         log = self.log()
-        if any(b == batch_id for _, _, b in log):
+        if any(kind == "d" and b == batch_id for _, kind, _, b in log):
             return False
-        version = (log[-1][0] if log else 0) + 1
-        snapshot = uuid.uuid4().hex
-        table.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            self._snapshot_path(version, snapshot)
-        )
-        marker = f"{self.log_path}/v{version:010d}.{snapshot}.{batch_id.encode('utf-8').hex()}"
-        if not create_marker(self.spark, marker, f"{self.log_path}/v{version:010d}."):
-            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
+        seq = (log[-1][0] if log else 0) + 1
+        self._write(self._combined(batch), "d", batch_id, seq)
+        if len(self._live(log)) + 1 > self.compact_every:
+            self.compact()
         return True
+
+    def compact(self) -> None:
+        """Write the current table as a new base, so readers combine one
+        folder instead of many."""
+        log = self.log()
+        if len(self._live(log)) <= 1:
+            return
+        self._write(self.read(), "b", "", log[-1][0] + 1)

@@ -62,14 +62,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def create_marker(spark: SparkSession, path: str, version_prefix: str) -> bool:
-    """Create the empty file ``path`` unless a file whose name starts with
-    ``version_prefix`` exists in its folder; False when one does."""
+def create_marker(spark: SparkSession, path: str, taken) -> bool:
+    """Create the empty file ``path`` unless a file in its folder has a
+    name for which ``taken(name)`` is true; False when one has."""
     fs, p = _fs(spark, path)
     parent = p.getParent()
     if fs.exists(parent):
-        taken = version_prefix.rpartition("/")[2]
-        if any(st.getPath().getName().startswith(taken) for st in fs.listStatus(parent)):
+        if any(taken(st.getPath().getName()) for st in fs.listStatus(parent)):
             return False
     else:
         fs.mkdirs(parent)

@@ -7,9 +7,9 @@ the totals. Lateness is decided per row from ``received_at``, so the result
 does not depend on how rows are split into micro-batches or in what order
 they arrive. Once an hour is closed no on-time sale can still change it.
 
-On-time sales are summed per micro-batch and added to a stored hourly table
-under the batch's epoch id (exactly once, as in the rollup stream); late
-sales go to a Parquet file sink, which is exactly once by itself.
+On-time sales are summed per micro-batch and merged into a stored hourly
+table under the batch's epoch id (exactly once, as in the rollup stream);
+late sales go to a Parquet file sink, which is exactly once by itself.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tillroll.functions.calendar import CALENDAR_PARTS
 from tillroll.operators.aggregate import state_hour_sales
 from tillroll.operators.lookup import customer_state_lookup
-from tillroll.sources.snapshots import SnapshotTable
+from tillroll.sources.snapshots import MergedTable
 
 HOURLY_SCHEMA = StructType(
     [
@@ -53,18 +53,14 @@ def start_hourly_sales(
     """Start the hourly table ``<table_root>/table`` and the late side table
     ``<table_root>/late``. Returns the totals query and the late query."""
     spark = sales_stream.sparkSession
-    table = SnapshotTable(spark, f"{table_root}/table", HOURLY_SCHEMA)
+    table = hourly_store(spark, table_root)
     lookup = customer_state_lookup(customers).checkpoint(eager=True)
     rows = sales_stream.select("epoch_s", "customer_id", "amount", "received_at")
-    keys = ["state", *CALENDAR_PARTS]
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"epoch-{epoch_id:012d}"
-        if table.contains(batch_id):
-            return
-        hourly = state_hour_sales(batch, lookup)
-        merged = table.read().unionByName(hourly).groupBy(*keys).agg(F.sum("sales").cast("bigint").alias("sales"))
-        table.commit(merged, batch_id)
+        if not table.contains(batch_id):
+            table.commit(state_hour_sales(batch, lookup), batch_id)
 
     totals = (
         rows.where(on_time(close_after_s))
@@ -83,6 +79,11 @@ def start_hourly_sales(
     return totals.start(), late.start()
 
 
+def hourly_store(spark, table_root: str) -> MergedTable:
+    """The stored hourly totals of an hourly stream: totals add up per hour."""
+    return MergedTable(spark, f"{table_root}/table", HOURLY_SCHEMA, ["state", *CALENDAR_PARTS], {"sales": "sum"})
+
+
 def hourly_table(spark, table_root: str) -> DataFrame:
     """The current stored hourly totals."""
-    return SnapshotTable(spark, f"{table_root}/table", HOURLY_SCHEMA).read()
+    return hourly_store(spark, table_root).read()

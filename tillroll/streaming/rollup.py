@@ -1,12 +1,13 @@
 """The five-grain rollup kept current while sales arrive as a stream.
 
-Each micro-batch is summed to the five grains and added to a stored rollup
-table (see ``SnapshotTable``) under the batch's epoch id. Spark's checkpoint
+Each micro-batch is summed to the five grains and merged into a stored
+rollup table (see ``MergedTable``: the batch's totals are written as a
+delta and add up on read) under the batch's epoch id. Spark's checkpoint
 replays an epoch that had not been committed when a run stopped, and the
 table's commit log skips an epoch that was already merged, so every sale
 counts exactly once across restarts. A late sale simply adds to the totals
-of its old groups; nothing is dropped for lateness. The stored table is
-bounded by states times hours, not by the number of sales.
+of its old groups; nothing is dropped for lateness. Each micro-batch
+writes only the groups it touched.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.lookup import customer_state_lookup
-from tillroll.plans.jobs import ROLLUP_SCHEMA, merge_sales_batch
-from tillroll.sources.snapshots import SnapshotTable
+from tillroll.plans.jobs import merge_sales_batch, rollup_table as stored_rollup
 
 
 def start_rollup_stream(
@@ -33,7 +33,7 @@ def start_rollup_stream(
     ``<table_root>/checkpoint``; it belongs with the table, since the table's
     log records the stream's epoch ids."""
     spark = sales_stream.sparkSession
-    table = SnapshotTable(spark, f"{table_root}/table", ROLLUP_SCHEMA)
+    table = stored_rollup(spark, f"{table_root}/table")
     lookup = customer_state_lookup(customers).checkpoint(eager=True)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -53,4 +53,4 @@ def start_rollup_stream(
 
 def rollup_table(spark, table_root: str) -> DataFrame:
     """The current stored rollup of a rollup stream."""
-    return SnapshotTable(spark, f"{table_root}/table", ROLLUP_SCHEMA).read()
+    return stored_rollup(spark, f"{table_root}/table").read()
