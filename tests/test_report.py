@@ -143,6 +143,7 @@ def test_stopped_runs_never_leave_a_partial_report(spark, out_dir):
     with pytest.raises(Exception):
         publish_text(failing, target)
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
+    assert not [n for n in os.listdir(out_dir) if ".staging-" in n]
     jobs.report_from_lines(customers, sales, target)
     assert report_text(target) == GOLDEN
     assert any(name.startswith("report.stopped-") for name in os.listdir(out_dir))

@@ -54,6 +54,14 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (such as a staging folder of a
+    write that failed); never call it on a path given by a caller."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder, sorted; empty when it is missing."""
     fs, p = _fs(spark, path)
