@@ -46,16 +46,19 @@ def conflicting_customer_states(customers: DataFrame) -> DataFrame:
     """Customer ids whose records disagree on the state: the distinct
     ``states`` ascending, their ``state_count`` and the ``chosen_state``.
 
-    Distinct (id, state) pairs are formed first, so the list collected per id
-    holds distinct states only, however many records the id has.
+    One aggregation with a single exchange: each task collects the set of
+    distinct states per id before the shuffle, so an id with very many
+    records ships only its few distinct states.
     """
-    pairs = customer_states(customers).distinct()
-    per_id = pairs.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("state_count"),
-        F.sort_array(F.collect_list("state")).alias("states"),
-        F.max("state").alias("chosen_state"),
+    per_id = customer_states(customers).groupBy("customer_id").agg(
+        F.sort_array(F.collect_set("state")).alias("states")
+    )
+    return per_id.where(F.size("states") >= 2).select(
+        "customer_id",
+        "states",
+        F.size("states").cast("bigint").alias("state_count"),
+        F.array_max("states").alias("chosen_state"),
     )
-    return per_id.where(F.col("state_count") >= 2).select("customer_id", "states", "state_count", "chosen_state")
 
 
 def active_customers(sales: DataFrame) -> DataFrame:
