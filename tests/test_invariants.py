@@ -122,3 +122,13 @@ def test_adding_rollups_of_two_halves_gives_the_whole(inputs, rollup_rows):
     second = sales.where(F.col("epoch_s") % 2 != 0)
     merged = aggregate.add_rollups(jobs.rollup(customers, first), jobs.rollup(customers, second))
     assert sorted(rows(merged), key=str) == sorted(rollup_rows, key=str)
+
+
+@pytest.mark.parametrize("layout", ["legacy", "aligned"])
+def test_rendered_lines_parse_back_to_the_rollup(inputs, rollup_rows, layout):
+    from tillroll.operators.report import render_lines
+    from tillroll.sources.report_io import report_rows
+
+    customers, sales = inputs
+    back = report_rows(render_lines(jobs.rollup(customers, sales), layout))
+    assert sorted(rows(back), key=str) == sorted(rollup_rows, key=str)
