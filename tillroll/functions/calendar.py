@@ -3,8 +3,9 @@
 A sale time is Unix seconds. Its calendar parts are the wall-clock year,
 month, day and hour in a named zone, UTC by default. The expressions work on
 ``TIMESTAMP_NTZ`` values, so neither the session time zone nor the machine's
-zone changes a result: the seconds are added to the NTZ epoch, which is the
-UTC wall clock, and only a named zone shifts it.
+zone changes a result: the local wall-clock seconds (the instant shifted by
+the zone's offset at that instant, with ``from_utc_timestamp``, which names
+both zones) are added to the NTZ epoch.
 """
 
 from __future__ import annotations
@@ -17,10 +18,17 @@ CALENDAR_PARTS = ("year", "month", "day", "hour")
 _UTC_NAMES = {"UTC", "Z", "ETC/UTC", "GMT", "ETC/GMT"}
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _epoch_ntz() -> Column:
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+
+
 def wall_clock(epoch_s: str | Column, tz: str | Column = "UTC") -> Column:
     """Local wall-clock time, as ``TIMESTAMP_NTZ``, of an instant in Unix seconds.
 
@@ -28,33 +36,30 @@ def wall_clock(epoch_s: str | Column, tz: str | Column = "UTC") -> Column:
     ids. Both instants of a repeated autumn hour get the same wall-clock hour;
     a skipped spring hour never occurs.
     """
-    utc_wall = F.timestamp_add("SECOND", _col(epoch_s), _epoch_ntz())
-    if isinstance(tz, str):
-        if tz.upper() in _UTC_NAMES:
-            return utc_wall
-        tz = F.lit(tz)
-    return F.convert_timezone(F.lit("UTC"), tz, utc_wall)
+    return F.timestamp_add("SECOND", _local_seconds(epoch_s, tz), _epoch_ntz())
 
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
+def _is_utc(tz: str | Column) -> bool:
+    return isinstance(tz, str) and tz.upper() in _UTC_NAMES
 
 
-def _epoch_ntz() -> Column:
-    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+def _local_seconds(epoch_s: str | Column, tz: str | Column) -> Column:
+    """Seconds from the epoch to the local wall-clock time of the instant."""
+    if _is_utc(tz):
+        return _col(epoch_s)
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_col(epoch_s)), tz))
 
 
 def hour_number(epoch_s: str | Column, tz: str | Column = "UTC") -> Column:
     """Whole hours from 1970-01-01 00:00 to the local wall-clock hour of an
     instant in Unix seconds: one integer grouping key per local hour.
 
-    In UTC this is plain integer arithmetic; in another zone the wall clock
-    is computed first, so both instants of a repeated autumn hour share a
-    number. ``hour_parts`` turns the number back into calendar parts.
+    In UTC this is plain integer arithmetic; in another zone the instant is
+    first shifted by the zone's offset at that instant, so both instants of
+    a repeated autumn hour share a number. ``hour_parts`` turns the number
+    back into calendar parts.
     """
-    if isinstance(tz, str) and tz.upper() in _UTC_NAMES:
-        seconds = _col(epoch_s)
-    else:
-        seconds = F.timestamp_diff("SECOND", _epoch_ntz(), wall_clock(epoch_s, tz))
+    seconds = _local_seconds(epoch_s, tz)
     return ((seconds - F.pmod(seconds, F.lit(3600))) / F.lit(3600)).cast("bigint")
 
 
