@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import near_duplicates, packing, quality, toxicity
+from tillroll.llm import decontamination, html_text, near_duplicates, packing, pseudonyms, quality, repeated_passages, toxicity, warc
+from tillroll.sources.storage import new_output_path
 from tillroll.sources.tables import read_table
 
 
@@ -48,3 +49,38 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of a document that repeats a benchmark item."""
+    return decontamination.benchmark_overlaps(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data."""
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to web archives and read back: size, digest and kind of
+    each page's record."""
+    pages = warc.mark_revisits(read_table(spark, tables_dir, "pages"))
+    records = warc.read_archives(warc.write_archives(pages, new_output_path(spark, "archives")))
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of documents before it, and
+    a checksum of the rest."""
+    return repeated_passages.repeat_digests(read_table(spark, tables_dir, "documents"))
