@@ -6,6 +6,9 @@ suffix, each string picks an anchor: the place inside it whose next ``LEAD``
 bytes have the smallest hash. Equal strings pick equal anchors, so comparing
 the suffixes at anchors, about one in eighteen, is enough.
 
+A first exchange of hashes finds the leads that several documents hold; only
+suffixes with such a lead can matter and are exchanged as text.
+
 Each task sorts the suffixes of a few MB of text into a run. A run keeps only
 the smallest document for equal suffixes, so even a passage of the whole
 corpus is one entry per run. Runs are front-coded (each entry stores what
@@ -44,9 +47,10 @@ WIDTH = LENGTH + BEFORE + 2
 END = (WIDTH + 1) << 8
 
 
-def _anchors(text: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first and last start of each group of neighbouring strings
-    that share an anchor. ``valid`` marks the places where strings start."""
+def _anchors(text: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, hash of its lead, first and last start of each group of
+    neighbouring strings that share an anchor. ``valid`` marks the places
+    where strings start."""
     codes = np.zeros(len(text) - LEAD + 1, dtype=np.uint64)
     for k in range(LEAD):
         codes = codes * np.uint64(0x9E3779B97F4A7C15) + text[k : k + len(codes)] + np.uint64(1)
@@ -62,7 +66,7 @@ def _anchors(text: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts = np.flatnonzero(valid[: len(best)])
     anchor = (best[starts] & np.uint64((1 << 24) - 1)).astype(np.int64)
     new = np.flatnonzero(np.concatenate(([True], (np.diff(anchor) != 0) | (np.diff(starts) != 1))))
-    return anchor[new], starts[new], starts[np.append(new[1:], len(starts)) - 1]
+    return anchor[new], codes[anchor[new]], starts[new], starts[np.append(new[1:], len(starts)) - 1]
 
 
 def _entries(text: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -95,45 +99,87 @@ def _decode(shared: np.ndarray, rest: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """Equal-valued bytes of 64-bit numbers side by side, to compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+
+
+def _numbers(body: bytes, n: int, place: int) -> np.ndarray:
+    """The ``place``-th array of ``n`` numbers written by ``_planes``."""
+    planes = np.frombuffer(body, np.uint8, 8 * n, 8 * n * place).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _pack(n: int, *arrays: np.ndarray) -> bytes:
     body = b"".join(a.tobytes() for a in arrays)
-    return len(arrays[0]).to_bytes(8, "little") + len(body).to_bytes(8, "little") + pa.compress(body, "zstd", asbytes=True)
+    return n.to_bytes(8, "little") + len(body).to_bytes(8, "little") + pa.compress(body, "zstd", asbytes=True)
 
 
 def _unpack(blob: bytes) -> tuple[int, bytes]:
     return int.from_bytes(blob[:8], "little"), pa.decompress(blob[16:], int.from_bytes(blob[8:16], "little"), "zstd", asbytes=True)
 
 
-def _sorted_run(pieces: list[tuple[int, int, bytes]], parts: int) -> Iterator[tuple[int, bytes | None, bytes | None]]:
-    """Sort the suffixes of ``pieces`` (document, offset, bytes) and yield a
-    part's number with its front-coded entries, or with strings that are
-    already known to repeat a document of the same run."""
-    pieces = sorted(pieces, key=lambda piece: piece[:2])
-    sizes = np.array([len(data) for _, _, data in pieces])
-    text = np.frombuffer(b"".join(data for _, _, data in pieces), dtype=np.uint8)
-    ends = np.cumsum(sizes)
-    valid = np.ones(len(text), dtype=bool)
-    for end in ends.tolist():
-        valid[max(end - LENGTH + 1, 0) : end] = False
-    anchor, first, last = _anchors(text, valid)
-    piece = np.searchsorted(ends, first, "right")
-    doc = np.array([d for d, _, _ in pieces], dtype=np.int64)[piece]
-    start = first + (np.array([offset for _, offset, _ in pieces]) - (ends - sizes))[piece]
-    rows = _entries(text, anchor, first, last)
+class Suffixes:
+    """The anchored suffixes of a few pieces (document, offset, bytes) of
+    text, in the order of their documents."""
+
+    def __init__(self, pieces: list[tuple[int, int, bytes]]):
+        pieces = sorted(pieces, key=lambda piece: piece[:2])
+        sizes = np.array([len(data) for _, _, data in pieces])
+        self.text = np.frombuffer(b"".join(data for _, _, data in pieces), dtype=np.uint8)
+        ends = np.cumsum(sizes)
+        valid = np.ones(len(self.text), dtype=bool)
+        for end in ends.tolist():
+            valid[max(end - LENGTH + 1, 0) : end] = False
+        self.anchor, self.lead, self.first, self.last = _anchors(self.text, valid)
+        piece = np.searchsorted(ends, self.first, "right")
+        self.doc = np.array([d for d, _, _ in pieces], dtype=np.int64)[piece]
+        self.start = self.first + (np.array([offset for _, offset, _ in pieces]) - (ends - sizes))[piece]
+
+
+def _split(part: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of each part's entries, in their order."""
+    order = np.argsort(part, kind="stable")
+    return iter(np.split(order, np.flatnonzero(np.diff(part[order])) + 1)) if len(part) else iter(())
+
+
+def _lead_hashes(suffixes: Suffixes, parts: int) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+    """Yield a part's number with the hashes of leads, or with suffixes whose
+    lead is already known to be in several documents. A lead that several
+    documents of the run hold is sent once."""
+    order = np.argsort(suffixes.lead, kind="stable")
+    lead, doc, start = suffixes.lead[order], suffixes.doc[order], suffixes.start[order]
+    new = np.append(True, lead[1:] != lead[:-1])[: len(lead)]
+    begin = np.flatnonzero(new)
+    many = (doc[begin] != doc[np.append(begin[1:], len(lead)) - 1])[np.cumsum(new) - 1]
+    if many.any():
+        yield int(doc[0]) % parts, None, _pack(int(many.sum()), _planes(doc[many]), _planes(start[many]))
+    sent = new | ~many
+    lead, doc, start = lead[sent], doc[sent], start[sent]
+    part = (lead >> np.uint64(20)) % np.uint64(parts)
+    for own in _split(part):
+        step = np.diff(lead[own], prepend=np.uint64(0))
+        yield int(part[own[0]]), _pack(len(own), _planes(step), _planes(doc[own]), _planes(start[own])), None
+
+
+def _sorted_run(suffixes: Suffixes, chosen: np.ndarray, parts: int) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+    """Sort the ``chosen`` suffixes and yield a part's number with its
+    front-coded entries, or with strings that are already known to repeat a
+    document of the same run."""
+    doc, start = suffixes.doc[chosen], suffixes.start[chosen]
+    rows = _entries(suffixes.text, suffixes.anchor[chosen], suffixes.first[chosen], suffixes.last[chosen])
     order = np.argsort(rows.view(f"S{WIDTH}").ravel(), kind="stable")
-    rows, doc, start = rows[order], doc[order], start[order]
-    new = np.append(True, (rows[1:] != rows[:-1]).any(axis=1))
-    smallest = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
-    known = doc > smallest
+    rows, doc, start, lead = rows[order], doc[order], start[order], suffixes.lead[chosen][order]
+    new = np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]
+    known = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
     if known.any():
-        yield int(doc[0]) % parts, None, _pack(doc[known], start[known], start[known] + rows[known, -1] - 1)
+        last = start[known] + rows[known, -1] - 1
+        yield int(doc[0]) % parts, None, _pack(int(known.sum()), _planes(doc[known]), _planes(start[known]), _planes(last))
     rows, doc, start = rows[~known], doc[~known], start[~known]
-    lead = np.ascontiguousarray(rows[:, :LEAD]).view(np.uint64)
-    part = ((lead[:, 0] * np.uint64(0x9E3779B97F4A7C15) ^ lead[:, 1]) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)) % np.uint64(parts)
-    by_part = np.argsort(part, kind="stable")
-    for own in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
+    part = (lead[~known] >> np.uint64(20)) % np.uint64(parts)
+    for own in _split(part):
         shared, rest = _front_code(rows[own])
-        yield int(part[own[0]]), _pack(doc[own], start[own], shared, rest), None
+        yield int(part[own[0]]), _pack(len(own), _planes(doc[own]), _planes(start[own]), shared, rest), None
 
 
 class Run:
@@ -142,8 +188,7 @@ class Run:
 
     def __init__(self, blob: bytes):
         n, body = _unpack(blob)
-        self.doc = np.frombuffer(body, np.int64, n).tolist()
-        self.start = np.frombuffer(body, np.int64, n, 8 * n).tolist()
+        self.doc, self.start = _numbers(body, n, 0).tolist(), _numbers(body, n, 1).tolist()
         shared = np.frombuffer(body, np.uint8, n, 16 * n)
         rows = _decode(shared, np.frombuffer(body, np.uint8, offset=17 * n))
         raw = rows.tobytes()
@@ -226,31 +271,89 @@ def _repeats(group: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, in
                     yield doc, start + k, start + k
 
 
+_SENT = "part bigint, entries binary, known binary"
+
+
+def _batch(rows: Iterable[tuple[int, bytes | None, bytes | None]]) -> pa.RecordBatch:
+    part, entries, known = zip(*rows) if (rows := list(rows)) else ((), (), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part, pa.int64()), pa.array(entries, pa.binary()), pa.array(known, pa.binary())], ["part", "entries", "known"]
+    )
+
+
+def _pieces(doc: int, text: str | None) -> Iterator[tuple[int, int, bytes]]:
+    """A text in pieces of bounded size, so that each string lies in one."""
+    data = (text or "").encode()
+    for offset in range(0, len(data) - LENGTH + 1, RUN_BYTES):
+        yield doc, offset, data[offset : offset + RUN_BYTES + LENGTH - 1]
+
+
+def _known(table: pa.Table, columns: int) -> list[np.ndarray]:
+    """What tasks had found out before the exchange."""
+    blobs = [_unpack(blob.as_py()) for blob in table["known"] if blob.is_valid]
+    return [np.stack([_numbers(body, n, k) for k in range(columns)]) for n, body in blobs]
+
+
+def shared_leads(docs: DataFrame, parts: int) -> DataFrame:
+    """``doc_id`` and ``start`` of the suffixes whose lead (by its hash) is in
+    several documents."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, held = [], 0
+        for batch in batches:
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                for piece in _pieces(doc, text.as_py()):
+                    pieces.append(piece)
+                    held += len(piece[2])
+                    if held >= RUN_BYTES:
+                        yield _batch(_lead_hashes(Suffixes(pieces), parts))
+                        pieces, held = [], 0
+        if pieces:
+            yield _batch(_lead_hashes(Suffixes(pieces), parts))
+
+    def compare(table: pa.Table) -> pa.Table:
+        runs = [np.zeros((3, 0), np.int64)]
+        for n, body in (_unpack(blob.as_py()) for blob in table["entries"] if blob.is_valid):
+            runs.append(np.stack([np.cumsum(_numbers(body, n, 0)), _numbers(body, n, 1), _numbers(body, n, 2)]))
+        lead, doc, start = np.concatenate(runs, axis=1)
+        order = np.lexsort((doc, lead))
+        lead, doc, start = lead[order], doc[order], start[order]
+        new = np.append(True, lead[1:] != lead[:-1])[: len(lead)]
+        begin = np.flatnonzero(new)
+        many = (doc[begin] != doc[np.append(begin[1:], len(lead)) - 1])[np.cumsum(new) - 1] if len(lead) else new
+        found = np.concatenate([np.stack((doc[many], start[many])), *_known(table, 2)], axis=1)
+        return pa.Table.from_arrays([pa.array(found[0]), pa.array(found[1].astype(np.int32))], ["doc_id", "start"])
+
+    return docs.mapInArrow(send, _SENT).groupBy("part").applyInArrow(compare, "doc_id bigint, start int")
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``first`` and ``last``: every start (in bytes, both ends
     included) of a string that a document with a smaller id holds too."""
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil((size + 1) / RUN_BYTES)
 
     def sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def run() -> pa.RecordBatch:
-            part, entries, known = zip(*_sorted_run(pieces, parts))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.int64()), pa.array(entries, pa.binary()), pa.array(known, pa.binary())], ["part", "entries", "known"]
-            )
+            suffixes = Suffixes(pieces)
+            # Documents have places in the run; a suffix is chosen by place and start.
+            place = np.searchsorted(ids := np.unique(list(starts)), suffixes.doc)
+            wanted = np.concatenate([(np.int64(k) << 32) + starts[doc] for k, doc in enumerate(ids.tolist())])
+            return _batch(_sorted_run(suffixes, np.isin((place << 32) + suffixes.start, wanted), parts))
 
-        pieces, held = [], 0
+        pieces, starts, held = [], {}, 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                data = (text.as_py() or "").encode()
-                # Long texts are cut so that each string lies in one piece.
-                for offset in range(0, len(data) - LENGTH + 1, RUN_BYTES):
-                    pieces.append((doc, offset, data[offset : offset + RUN_BYTES + LENGTH - 1]))
-                    held += len(pieces[-1][2])
+            for doc, text, own in zip(batch["doc_id"].to_pylist(), batch["text"], batch["starts"]):
+                if not own.is_valid:
+                    continue
+                for piece in _pieces(doc, text.as_py()):
+                    pieces.append(piece)
+                    starts[doc] = own.values.to_numpy()
+                    held += len(piece[2])
                     if held >= RUN_BYTES:
                         yield run()
-                        pieces, held = [], 0
+                        pieces, starts, held = [], {}, 0
         if pieces:
             yield run()
 
@@ -265,14 +368,11 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
             group.append((run.doc[at], run.start[at], run.entry[at]))
         if len(group) > 1:
             found.extend(_repeats(group))
-        columns = [np.array(found, dtype=np.int64).reshape(-1, 3).T]
-        for blob in table["known"]:
-            if blob.is_valid:
-                n, body = _unpack(blob.as_py())
-                columns.append(np.frombuffer(body, np.int64).reshape(3, n))
-        return pa.Table.from_arrays(list(map(pa.array, np.concatenate(columns, axis=1))), ["doc_id", "first", "last"])
-
-    runs = docs.mapInArrow(sort_runs, "part bigint, entries binary, known binary")
+        columns = np.concatenate([np.array(found, dtype=np.int64).reshape(-1, 3).T, *_known(table, 3)], axis=1)
+        return pa.Table.from_arrays(list(map(pa.array, columns)), ["doc_id", "first", "last"])
+
+    leads = shared_leads(docs.where("doc_id IS NOT NULL"), parts).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    runs = docs.join(leads, "doc_id", "left").mapInArrow(sort_runs, _SENT)
     return runs.groupBy("part").applyInArrow(merge, "doc_id bigint, first bigint, last bigint")
 
 
