@@ -10,8 +10,9 @@ weighted Jaccard similarity.
 A bucket of one band may hold a third of the corpus, so its members are not
 compared with one another but with the bucket's hub, the member whose bands
 are shared most widely (in a family of edited copies that is the text they
-were made from). Members unlike their hub stay in the bucket and get a new
-hub in the next round, until every member has been linked or been a hub.
+were made from). Members unlike their hub stay in the bucket and are compared
+with four times as many hubs in the next round, until every member has been
+linked or been a hub.
 
 Texts with the same words, null and empty ones included, form one class from
 the start, whatever their case and punctuation.
@@ -33,8 +34,8 @@ SHINGLE = 5
 #: Buckets of the hashed document frequencies; their number is fixed, so the
 #: table is a few MB whatever the corpus.
 FREQUENCY_BITS = 18
-BANDS, ROWS = 14, 4
-_TABLE_BITS = 16
+BANDS, ROWS = 12, 4
+_TABLE_BITS = 12
 
 
 class WeightedSampler:
@@ -57,12 +58,14 @@ class WeightedSampler:
         samples = len(self.turn)
         best, key = np.full(samples, np.inf, dtype=np.float32), np.zeros(samples, dtype=np.uint64)
         column = np.arange(samples)
-        for at in range(0, len(codes), 4096):
-            part, log_weight = codes[at : at + 4096], np.log(weights[at : at + 4096])[:, None]
-            slot = ((part[:, None] * self.turn) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-            r, beta = self.r[slot], self.beta[slot]
+        for at in range(0, len(codes), 1024):
+            part, log_weight = codes[at : at + 1024], np.log(weights[at : at + 1024])[:, None]
+            drawn = part[:, None] * self.turn
+            slot = (drawn >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
+            r, beta = self.r.take(slot), self.beta.take(slot)
             step = np.floor(log_weight / r + beta)
-            log_a = self.log_c[slot ^ 0x5555] - r * (step - beta + 1)
+            slot = (drawn >> np.uint64(64 - 2 * _TABLE_BITS) & np.uint64((1 << _TABLE_BITS) - 1)).view(np.int64)
+            log_a = self.log_c.take(slot) - r * (step - beta + 1)
             first = log_a.argmin(axis=0)
             value = log_a[first, column]
             better = value < best
@@ -168,18 +171,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     left = shared.join(weight, "member").select("bucket", "member", "weight").checkpoint()
     texts = docs.select("doc_id", "text").join(weight.select(F.col("member").alias("doc_id")), "doc_id", "left_semi").checkpoint()
 
-    links = None
-    while True:
-        hubs = left.groupBy("bucket").agg(
-            F.max(F.struct("weight", (-F.col("member")).alias("id"))).alias("top"), F.count("*").alias("size")
-        )
-        paired = left.join(hubs.where("size > 1").select("bucket", (-F.col("top.id")).alias("hub")), "bucket").where("member <> hub")
+    links, hubs_each = None, 1
+    while links is None or not left.isEmpty():
+        # One hub per bucket and slot: the members of a slot that are shared most widely.
+        slot = F.pmod(F.xxhash64("member"), F.lit(hubs_each))
+        top = F.max(F.struct("weight", (-F.col("member")).alias("id")))
+        hubs = left.groupBy("bucket", slot.alias("slot")).agg(top.alias("top")).select("bucket", (-F.col("top.id")).alias("hub"))
+        paired = left.join(hubs, "bucket").where("member <> hub")
         compared = _similar(paired.select("member", "hub").distinct(), texts, rarity, least).checkpoint()
         found = compared.where("similar").select(F.col("member").alias("a"), F.col("hub").alias("b"))
         links = found if links is None else links.union(found)
-        left = paired.join(compared.where("NOT similar"), ["member", "hub"]).select("bucket", "member", "weight").checkpoint()
-        if left.isEmpty():
-            break
+        judged = paired.join(compared, ["member", "hub"]).groupBy("bucket", "member").agg(
+            F.max("similar").alias("linked"), F.max("weight").alias("weight")
+        )
+        unlike = judged.where("NOT linked").drop("linked")
+        left = unlike.join(hubs.withColumnRenamed("hub", "member"), ["bucket", "member"], "left_anti").checkpoint()
+        hubs_each *= 4
 
     roots = connected_components(links)
     classes = same.select("words", "first").join(roots, F.col("first") == F.col("node"), "left")
