@@ -35,11 +35,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-LEAD = 16
+LEAD = 16  # a power of two
 #: Places within a string at which its anchor may lie.
 CHOICES = LENGTH - LEAD + 1
 #: Text sorted at once; small enough for a few hundred MB of working memory.
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 22
 #: A suffix entry: the text from the anchor on, the text before the anchor,
 #: the length of the latter plus 1, and how many strings share the anchor.
 BEFORE = CHOICES - 1
@@ -51,9 +51,12 @@ def _anchors(text: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Anchor, hash of its lead, first and last start of each group of
     neighbouring strings that share an anchor. ``valid`` marks the places
     where strings start."""
-    codes = np.zeros(len(text) - LEAD + 1, dtype=np.uint64)
-    for k in range(LEAD):
-        codes = codes * np.uint64(0x9E3779B97F4A7C15) + text[k : k + len(codes)] + np.uint64(1)
+    codes, size, factor = text + np.uint64(1), 1, 0x9E3779B97F4A7C15
+    while size < LEAD:
+        # From hashes of ``size`` bytes to those of twice as many.
+        longer = codes[:-size] * np.uint64(factor)
+        longer += codes[size:]
+        codes, size, factor = longer, 2 * size, factor * factor % (1 << 64)
     codes ^= codes >> np.uint64(29)
     codes *= np.uint64(0xBF58476D1CE4E5B9)
     # The place stands in the low bits: the first of equal leads wins.
@@ -266,9 +269,14 @@ def _repeats(group: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, in
         if smallest[entry] < doc:
             yield doc, start, start + entry[-1] - 1
         else:
-            for k, string in enumerate(strings[entry]):
-                if holder[string] < doc:
-                    yield doc, start + k, start + k
+            held = [holder[string] < doc for string in strings[entry]] + [False]
+            begin = None
+            for k, repeated in enumerate(held):
+                if repeated and begin is None:
+                    begin = k
+                elif not repeated and begin is not None:
+                    yield doc, start + begin, start + k - 1
+                    begin = None
 
 
 _SENT = "part bigint, entries binary, known binary"
