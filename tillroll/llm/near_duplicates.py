@@ -8,11 +8,11 @@ grouped into bands, and documents that agree in a band are compared by exact
 weighted Jaccard similarity.
 
 A bucket of one band may hold a third of the corpus, so its members are not
-compared with one another but with the bucket's hub, the member whose bands
-are shared most widely (in a family of edited copies that is the text they
-were made from). Members unlike their hub stay in the bucket and are compared
-with four times as many hubs in the next round, until every member has been
-linked or been a hub.
+all compared with one another but with the bucket's hub, the member whose
+bands are shared most widely (in a family of edited copies that is the text
+they were made from). Documents unlike the hubs of all their buckets are
+compared once more, with every member of small buckets and with ``MORE_HUBS``
+members of larger ones.
 
 Texts with the same words, null and empty ones included, form one class from
 the start, whatever their case and punctuation.
@@ -36,6 +36,7 @@ SHINGLE = 5
 FREQUENCY_BITS = 18
 BANDS, ROWS = 12, 4
 _TABLE_BITS = 12
+MORE_HUBS = 8
 
 
 class WeightedSampler:
@@ -168,25 +169,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     sizes = buckets.groupBy("bucket").count().where("count > 1")
     shared = buckets.join(sizes, "bucket")
     weight = shared.groupBy("member").agg(F.sum(F.log("count")).alias("weight"))
-    left = shared.join(weight, "member").select("bucket", "member", "weight").checkpoint()
+    rows = shared.join(weight, "member").checkpoint()
     texts = docs.select("doc_id", "text").join(weight.select(F.col("member").alias("doc_id")), "doc_id", "left_semi").checkpoint()
 
-    links, hubs_each = None, 1
-    while links is None or not left.isEmpty():
-        # One hub per bucket and slot: the members of a slot that are shared most widely.
-        slot = F.pmod(F.xxhash64("member"), F.lit(hubs_each))
+    links, alone = None, weight.select("member")
+    for slots in (1, MORE_HUBS):
+        # Small buckets offer all members for comparison, larger ones those
+        # of each slot whose bands are shared most widely.
+        slot = F.when(F.col("count") > slots, F.pmod(F.xxhash64("member"), F.lit(slots))).otherwise(F.col("member"))
         top = F.max(F.struct("weight", (-F.col("member")).alias("id")))
-        hubs = left.groupBy("bucket", slot.alias("slot")).agg(top.alias("top")).select("bucket", (-F.col("top.id")).alias("hub"))
-        paired = left.join(hubs, "bucket").where("member <> hub")
-        compared = _similar(paired.select("member", "hub").distinct(), texts, rarity, least).checkpoint()
+        hubs = rows.groupBy("bucket", slot.alias("slot")).agg(top.alias("top")).select("bucket", (-F.col("top.id")).alias("hub"))
+        pairs = rows.select("bucket", "member").join(alone, "member", "left_semi").join(hubs, "bucket").where("member <> hub")
+        compared = _similar(pairs.select("member", "hub").distinct(), texts, rarity, least).checkpoint()
         found = compared.where("similar").select(F.col("member").alias("a"), F.col("hub").alias("b"))
         links = found if links is None else links.union(found)
-        judged = paired.join(compared, ["member", "hub"]).groupBy("bucket", "member").agg(
-            F.max("similar").alias("linked"), F.max("weight").alias("weight")
-        )
-        unlike = judged.where("NOT linked").drop("linked")
-        left = unlike.join(hubs.withColumnRenamed("hub", "member"), ["bucket", "member"], "left_anti").checkpoint()
-        hubs_each *= 4
+        linked = found.select(F.explode(F.array("a", "b")).alias("member"))
+        alone = alone.join(linked, "member", "left_anti")
 
     roots = connected_components(links)
     classes = same.select("words", "first").join(roots, F.col("first") == F.col("node"), "left")
