@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
+PHONE = r"(?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{4}|\+\d{1,3}(?:[ .-]\d{2,4}){3}|\d{3}-\d{3}-\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SSN = r"\d{3}-\d{2}-\d{4}"
