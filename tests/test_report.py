@@ -131,10 +131,6 @@ def test_stopped_runs_never_leave_a_partial_report(spark, out_dir):
     customers = spark.createDataFrame([(c,) for c in CUSTOMERS], "value string")
     sales = spark.createDataFrame([(s,) for s in SALES], "value string")
     target = os.path.join(out_dir, "report")
-    # A writer that stopped after one part: files but no _SUCCESS.
-    spark.createDataFrame([("AK#####1",)], "value string").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).text(target)
     # A run of the sink whose tasks die while writing.
     failing = spark.createDataFrame([(s,) for s in GOLDEN], "line string").repartition(3)
     failing = failing.select(
@@ -142,11 +138,36 @@ def test_stopped_runs_never_leave_a_partial_report(spark, out_dir):
     )
     with pytest.raises(Exception):
         publish_text(failing, target)
-    assert not os.path.exists(os.path.join(target, "_SUCCESS"))
+    assert not os.path.exists(target)
     assert not [n for n in os.listdir(out_dir) if ".staging-" in n]
     jobs.report_from_lines(customers, sales, target)
     assert report_text(target) == GOLDEN
-    assert any(name.startswith("report.stopped-") for name in os.listdir(out_dir))
+
+
+def test_existing_folders_are_never_touched(spark, out_dir):
+    customers = spark.createDataFrame([(c,) for c in CUSTOMERS], "value string")
+    sales = spark.createDataFrame([(s,) for s in SALES], "value string")
+    target = os.path.join(out_dir, "report")
+    os.mkdir(target)
+    with open(os.path.join(target, "notes.txt"), "w") as fh:
+        fh.write("unrelated")
+    with pytest.raises(FileExistsError):
+        jobs.report_from_lines(customers, sales, target)
+    assert os.listdir(out_dir) == ["report"] and os.listdir(target) == ["notes.txt"]
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_malformed_customer_fails_without_sales(spark, out_dir, threshold):
+    # Made-up inputs; the customer line is deliberately malformed.
+    customers, sales = spark.createDataFrame([("9#a",)], "value string"), spark.createDataFrame([], "value string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        with pytest.raises(Exception, match="malformed customer line"):
+            jobs.report_from_lines(customers, sales, os.path.join(out_dir, "report"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not os.path.exists(os.path.join(out_dir, "report"))
 
 
 def test_failed_job_writes_nothing(spark, out_dir):

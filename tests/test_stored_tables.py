@@ -58,17 +58,17 @@ def test_backfill_equals_rollup_and_resumes(spark, odd, tmp_path):
     customers, purchases = odd
     purchases = purchases.where(F.col("received_at") < F.lit("2016-02-01").cast("timestamp"))
     root = str(tmp_path / "rollup")
-    periods = jobs.receipt_periods(purchases, "day")
-    table = jobs.rollup_table(spark, root)
-    lk = lookup.customer_state_lookup(customers)
-    # A backfill that stopped after a few days; the rerun must skip them.
-    for batch_id, start, end in periods[:3]:
-        batch = purchases.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        jobs.merge_sales_batch(table, batch.select("epoch_s", "customer_id", "amount"), lk, batch_id)
-    resumed = jobs.backfill_rollup(spark, customers, purchases, root, period="day")
-    expected = jobs.rollup(customers, purchases.select("epoch_s", "customer_id", "amount"))
-    assert sorted(rows(resumed.read()), key=str) == sorted(rows(expected), key=str)
-    assert len(resumed.log()) == len(periods)
+    # Two earlier runs saw the sales up to some instant within a day; the
+    # last run must merge the rest, and a further one nothing.
+    for seen in ("2016-01-10 12:00:00", "2016-01-10 18:00:00"):
+        early = purchases.where(F.col("received_at") < F.lit(seen).cast("timestamp"))
+        jobs.backfill_rollup(spark, customers, early, root, period="month")
+    table = jobs.backfill_rollup(spark, customers, purchases, root, period="month")
+    expected = sorted(rows(jobs.rollup(customers, purchases.select("epoch_s", "customer_id", "amount"))), key=str)
+    assert sorted(rows(table.read()), key=str) == expected
+    merged = len(table.log())
+    jobs.backfill_rollup(spark, customers, purchases, root, period="month")
+    assert len(table.log()) == merged
 
 
 # Made-up customer files for the test; some lines are deliberately malformed.

@@ -33,7 +33,7 @@ from tillroll.sources.lines import (
     parse_sale_lines,
     scan_lines,
 )
-from tillroll.sources.report_io import publish
+from tillroll.sources.report_io import publish, refuse_existing
 from tillroll.sources.snapshots import MergedTable
 
 ROLLUP_SCHEMA = StructType(
@@ -99,6 +99,7 @@ def report(
     it as ``line_no, line``."""
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+    refuse_existing(sales.sparkSession, path)
     totals = rollup(customers, sales, tz=tz, on_missing=on_missing, wrap_int32=wrap_int32)
     return write_report(render_lines(totals, layout), path)
 
@@ -114,7 +115,10 @@ def report_from_lines(
     """The strict text job: parse customer and sales lines (``value``),
     failing on any malformed line or any sale of an unknown customer, and
     write the report. Nothing is written when the job fails."""
-    customers = parse_customer_lines(customer_lines)
+    refuse_existing(sales_lines.sparkSession, path)
+    # Checked here and now: joined with few or no sales, the customers and
+    # their checks could be dropped from the plan.
+    customers = parse_customer_lines(customer_lines).checkpoint(eager=True)
     sales = parse_sale_lines(sales_lines)
     return report(customers, sales, path, layout=layout, tz=tz, wrap_int32=wrap_int32)
 
@@ -266,6 +270,10 @@ def receipt_periods(sales: DataFrame, period: str = "month") -> list[tuple[str,
     return sorted(periods, key=lambda p: p[1])
 
 
+#: Batch ids of a backfill: this and the last instant merged, in microseconds.
+RECEIVED_UNTIL = "received until "
+
+
 def backfill_rollup(
     spark: SparkSession,
     customers: DataFrame,
@@ -277,15 +285,21 @@ def backfill_rollup(
     """Replay ``sales`` (with ``received_at``) into the stored rollup at
     ``table_root`` one receipt period at a time, in order, as the batches
     would have landed. Each batch is a ``received_at`` range, which the
-    Parquet scan prunes by row-group statistics. Periods already merged are
-    skipped, so a stopped backfill resumes where it stopped. The lookup is
-    checkpointed once and shared by all batches."""
+    Parquet scan prunes by row-group statistics. The table records how far it
+    has merged, and the next run goes on with the sales received after that
+    instant, also within a period. The lookup is checkpointed once and shared
+    by all batches."""
     table = rollup_table(spark, table_root)
     lookup = customer_state_lookup(customers).checkpoint(eager=True)
     received = F.col("received_at")
-    for batch_id, start, end in receipt_periods(sales, period):
-        batch = sales.where((received >= F.lit(start)) & (received < F.lit(end)))
-        merge_sales_batch(table, batch.select("epoch_s", "customer_id", "amount"), lookup, batch_id, tz)
+    merged = [int(batch_id.removeprefix(RECEIVED_UNTIL)) for _, kind, _, batch_id in table.log() if kind == "d"]
+    if merged:
+        sales = sales.where(received > F.timestamp_micros(F.lit(max(merged))))
+    newest = sales.agg(F.max(F.unix_micros(received))).first()[0]
+    for _, start, end in receipt_periods(sales, period):
+        until = min(int(end.timestamp()) * 1_000_000 - 1, newest)
+        batch = sales.where((received >= F.lit(start)) & (received <= F.timestamp_micros(F.lit(until))))
+        merge_sales_batch(table, batch.select("epoch_s", "customer_id", "amount"), lookup, f"{RECEIVED_UNTIL}{until}", tz)
     return table
 
 
