@@ -267,3 +267,15 @@ def test_report_differences(spark):
         ],
         key=str,
     )
+
+
+def test_odd_states_are_read_back(spark, out_dir):
+    from tillroll.sources.report_io import read_report_lines, report_rows
+
+    # Made-up address endings that hold the separator or a carriage return.
+    customers = spark.createDataFrame([("1", "Apt #4"), ("2", "Block B#"), ("3", "Elm St A\r")], "customer_id string, address string")
+    sales = spark.createDataFrame([(0, str(k), k) for k in (1, 2, 3)], "epoch_s bigint, customer_id string, amount int")
+    path = os.path.join(out_dir, "report")
+    jobs.report(customers, sales, path)
+    read = report_rows(read_report_lines(spark, path))
+    assert sorted(read.collect(), key=str) == sorted(jobs.rollup(customers, sales).collect(), key=str)

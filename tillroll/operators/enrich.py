@@ -15,16 +15,11 @@ JOIN_STRATEGIES = ("auto", "broadcast", "shuffle")
 # row header, two string offsets and hash-table slots.
 LOOKUP_ROW_OVERHEAD = 48
 
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes
-    (-1 when broadcasting is switched off)."""
-    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
-    number = raw.rstrip("kmgb")
-    unit = raw[len(number):] or "b"
-    return int(float(number) * _UNITS[unit]) if int(float(number)) >= 0 else -1
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes, as
+    Spark reads it (-1 when broadcasting is switched off)."""
+    return int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
 
 def lookup_bytes(lookup: DataFrame) -> int:

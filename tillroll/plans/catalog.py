@@ -19,7 +19,7 @@ from tillroll.operators import aggregate, enrich, lookup, quality
 from tillroll.operators.report import render_lines, report_differences
 from tillroll.plans import jobs
 from tillroll.sources import lines as text
-from tillroll.sources.report_io import read_report_lines, report_rows
+from tillroll.sources.report_io import publish, read_report_lines, report_rows
 from tillroll.sources.storage import new_output_path
 from tillroll.sources.tables import read_table
 from tillroll.streaming.hourly import hourly_table, start_hourly_sales
@@ -207,13 +207,17 @@ def parse_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sale_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed raw sales lines with the reason each fails."""
-    return text.sale_line_rejects(_purchase_feed(spark, tables_dir))
+    """Malformed raw sales lines with the reason each fails, written to a
+    quarantine table."""
+    rejects = text.sale_line_rejects(_purchase_feed(spark, tables_dir))
+    return spark.read.parquet(publish(rejects, new_output_path(spark, "sale_line_rejects")))
 
 
 def customer_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed raw customer lines with the reason each fails."""
-    return text.customer_line_rejects(_shopper_feed(spark, tables_dir))
+    """Malformed raw customer lines with the reason each fails, written to a
+    quarantine table."""
+    rejects = text.customer_line_rejects(_shopper_feed(spark, tables_dir))
+    return spark.read.parquet(publish(rejects, new_output_path(spark, "customer_line_rejects")))
 
 
 def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
