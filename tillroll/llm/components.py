@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of rounds grows with the logarithm of the longest path. Null
     ends and links of a node to itself are ignored.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -10,9 +10,10 @@ weighted Jaccard similarity.
 A bucket of one band may hold a third of the corpus, so its members are not
 all compared with one another but with the bucket's hub, the member whose
 bands are shared most widely (in a family of edited copies that is the text
-they were made from). Documents unlike the hubs of all their buckets are
-compared once more, with every member of small buckets and with ``MORE_HUBS``
-members of larger ones.
+they were made from). Most buckets then lie within one class. In each other
+bucket, the members outside its largest class are compared with all members,
+in blocks: of every two documents that share a bucket, either both are in one
+class already or they are compared.
 
 Texts with the same words, null and empty ones included, form one class from
 the start, whatever their case and punctuation.
@@ -36,7 +37,9 @@ SHINGLE = 5
 FREQUENCY_BITS = 18
 BANDS, ROWS = 12, 4
 _TABLE_BITS = 12
-MORE_HUBS = 8
+#: Documents compared at once with a stream of up to ``STREAM`` others.
+BLOCK, STREAM = 128, 4096
+_SKETCH_BITS = 10
 
 
 class WeightedSampler:
@@ -156,6 +159,87 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least: floa
     return members.join(hubs, "hub").mapInArrow(compare, "member bigint, hub bigint, similar boolean")
 
 
+def _links_between_classes(rows: DataFrame, roots: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between members of one bucket that ``roots`` puts
+    in different classes; one for each two classes of a block is enough."""
+    placed = rows.select("bucket", "member").join(roots.withColumnRenamed("node", "member"), "member", "left")
+    placed = placed.select("bucket", "member", F.coalesce("root", "member").alias("class"))
+    count = placed.groupBy("bucket", "class").count()
+    mixed = count.groupBy("bucket").agg(
+        F.max_by("class", F.struct("count", "class")).alias("main"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).alias("blocks"),
+        F.ceil(F.sum("count") / STREAM).alias("streams"),
+        F.sum("count").alias("members"),
+    )
+    # Of two members, one is the hub, so they have been compared.
+    placed = placed.join(mixed.where("blocks > 0 and members > 2"), "bucket")
+    block, stream = F.pmod(F.xxhash64("member"), "blocks"), F.pmod(F.xxhash64("member", F.lit(1)), "streams")
+    asked = placed.where("class <> main").select(
+        "bucket", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("streams") - 1)).alias("stream"), F.lit(0).alias("turn"), "member", "class"
+    )
+    others = placed.select(
+        "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), stream.alias("stream"), F.lit(1).alias("turn"), "member", "class"
+    )
+    group = ["bucket", "block", "stream"]
+    dealt = asked.union(others).join(texts.withColumnRenamed("doc_id", "member"), "member")
+    dealt = dealt.repartition(*group).sortWithinPartitions(*group, "turn")
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, block = None, None
+        for batch in batches:
+            found = []
+            keys = zip(*(batch[name].to_pylist() for name in (*group, "turn", "member", "class")))
+            for (*key, turn, member, root), text in zip(keys, batch["text"]):
+                if key != known:
+                    known, block = key, _Block(least)
+                shingles = weighted_set(word_codes(text.as_py())[0], rarity)
+                if turn == 0:
+                    block.add(member, root, shingles)
+                else:
+                    found += [(member, other) for other in block.links(root, shingles)]
+            ends = np.array(found, dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    return dealt.mapInArrow(link, "a bigint, b bigint")
+
+
+class _Block:
+    """Documents to compare with a stream of others.
+
+    Each is also kept as a sketch, its weights summed per hash of the shingle.
+    The smaller sums of two sketches add up to no less than what their texts
+    share, so a pair whose sketches are unlike needs no closer look.
+    """
+
+    def __init__(self, least: float) -> None:
+        self.least = least
+        self.members: list[tuple[int, int, tuple[np.ndarray, np.ndarray]]] = []
+        self.sketches = np.zeros((BLOCK, 1 << _SKETCH_BITS), dtype=np.float32)
+        self.linked: set[tuple[int, int]] = set()
+
+    def _sketch(self, shingles: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        place = (shingles[0] >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)
+        return np.bincount(place, shingles[1], 1 << _SKETCH_BITS).astype(np.float32)
+
+    def add(self, member: int, root: int, shingles: tuple[np.ndarray, np.ndarray]) -> None:
+        if len(self.members) == len(self.sketches):
+            self.sketches = np.concatenate((self.sketches, np.zeros_like(self.sketches)))
+        self.sketches[len(self.members)] = self._sketch(shingles)
+        self.members.append((member, root, shingles))
+
+    def links(self, root: int, shingles: tuple[np.ndarray, np.ndarray]) -> Iterator[int]:
+        """Members of other classes similar to a document of class ``root``."""
+        sketch, sketches = self._sketch(shingles), self.sketches[: len(self.members)]
+        shared = np.minimum(sketches, sketch).sum(axis=1)
+        either = sketches.sum(axis=1) + sketch.sum() - shared
+        # The margin covers rounding.
+        for place in np.flatnonzero(shared >= (self.least - 0.001) * either):
+            member, other, others = self.members[place]
+            if other != root and (root, other) not in self.linked and weighted_jaccard(shingles, others) >= self.least:
+                self.linked.add((root, other))
+                yield member
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` for every document (integer ids): the
     smallest id among the documents connected by links of a weighted Jaccard
@@ -172,21 +256,13 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     rows = shared.join(weight, "member").checkpoint()
     texts = docs.select("doc_id", "text").join(weight.select(F.col("member").alias("doc_id")), "doc_id", "left_semi").checkpoint()
 
-    links, alone = None, weight.select("member")
-    for slots in (1, MORE_HUBS):
-        # Small buckets offer all members for comparison, larger ones those
-        # of each slot whose bands are shared most widely.
-        slot = F.when(F.col("count") > slots, F.pmod(F.xxhash64("member"), F.lit(slots))).otherwise(F.col("member"))
-        top = F.max(F.struct("weight", (-F.col("member")).alias("id")))
-        hubs = rows.groupBy("bucket", slot.alias("slot")).agg(top.alias("top")).select("bucket", (-F.col("top.id")).alias("hub"))
-        pairs = rows.select("bucket", "member").join(alone, "member", "left_semi").join(hubs, "bucket").where("member <> hub")
-        compared = _similar(pairs.select("member", "hub").distinct(), texts, rarity, least).checkpoint()
-        found = compared.where("similar").select(F.col("member").alias("a"), F.col("hub").alias("b"))
-        links = found if links is None else links.union(found)
-        linked = found.select(F.explode(F.array("a", "b")).alias("member"))
-        alone = alone.join(linked, "member", "left_anti")
-
+    top = F.max(F.struct("weight", (-F.col("member")).alias("id")))
+    hubs = rows.groupBy("bucket").agg(top.alias("top")).select("bucket", (-F.col("top.id")).alias("hub"))
+    pairs = rows.select("bucket", "member").join(hubs, "bucket").where("member <> hub").select("member", "hub").distinct()
+    links = _similar(pairs, texts, rarity, least).where("similar").select(F.col("member").alias("a"), F.col("hub").alias("b"))
     roots = connected_components(links)
+    more = _links_between_classes(rows, roots, texts, rarity, least)
+    roots = connected_components(roots.toDF("a", "b").union(more))
     classes = same.select("words", "first").join(roots, F.col("first") == F.col("node"), "left")
     return signed.select("doc_id", "words").join(
         classes.select("words", F.coalesce("root", "first").alias("class_id")), "words"
