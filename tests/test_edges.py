@@ -143,7 +143,13 @@ def test_split_hot_customers_equals_plain_join(spark, on_missing):
     lk = lookup.customer_state_lookup(c)
     assert rows(hot_customers(sales, 100)) == [("1", 5)]
     plain = attach_state(sales, lk, on_missing, broadcast=False)
-    split = attach_state(sales, lk, on_missing, broadcast=False, split_hot=True, hot_rows=100)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = attach_state(sales, lk, on_missing, split_hot=True, hot_rows=100)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "_bucket" in split._jdf.queryExecution().toString()
     assert sorted(rows(split)) == sorted(rows(plain))
     assert len(rows(split)) == len(data)
 

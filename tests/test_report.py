@@ -216,20 +216,28 @@ def test_quarantined_report_sets_bad_lines_aside(spark, out_dir):
     assert sorted(r[2] for r in by_kind("unknown_customer_sales")) == ["0#007#1", "0#555#5"]
 
 
-def test_quarantined_report_reruns_after_a_stop(spark, out_dir):
+def test_quarantined_report_reruns_after_a_stop(spark, out_dir, monkeypatch):
     customers = spark.createDataFrame([("c.txt", i + 1, v) for i, v in enumerate(CUSTOMERS)], "source_file string, line_no bigint, value string")
-    # Made-up sales lines; one is deliberately malformed.
-    sales = spark.createDataFrame(
-        [("s.txt", i + 1, v) for i, v in enumerate(SALES + ["0#1#x"])], "source_file string, line_no bigint, value string"
-    )
+
+    def feed(bad):
+        # Made-up sales lines; the last ones are deliberately malformed or beyond any calendar.
+        return spark.createDataFrame([("s.txt", i + 1, v) for i, v in enumerate(SALES + bad)], "source_file string, line_no bigint, value string")
+
     root = os.path.join(out_dir, "q")
-    from tillroll.sources.report_io import publish
 
-    # A run that stopped after its quarantine.
-    publish(jobs.quarantine(customers, sales), os.path.join(root, "quarantine"), partition_by=["kind"])
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(jobs, "write_report", stop)
+        jobs.quarantined_report(customers, feed(["0#1#x"]), root)
+    assert not os.path.exists(root)
+    # More lines land before the next run.
+    sales = feed(["0#1#x", "9223372036854775807#123#7", "1455644064000000#123#7", "-9223372036854775808#123#7"])
     jobs.quarantined_report(customers, sales, root)
     assert report_text(os.path.join(root, "report")) == GOLDEN
-    assert spark.read.parquet(os.path.join(root, "quarantine")).count() == 1
+    reasons = [row.reason for row in spark.read.parquet(os.path.join(root, "quarantine")).collect()]
+    assert sorted(reasons) == ["amount", "epoch_range", "epoch_range", "epoch_range"]
     with pytest.raises(FileExistsError):
         jobs.quarantined_report(customers, sales, root)
 

@@ -54,6 +54,29 @@ def test_merged_table_compacts_without_changing_its_content(spark, tmp_path):
     assert dict(rows(table.read())) == expected
 
 
+class Interrupted(MergedTable):
+    """Lets another writer act after its ``at``-th look at the log."""
+
+    def log(self):
+        entries = super().log()
+        self.at -= 1
+        if self.at == 0:
+            self.other()
+        return entries
+
+
+@pytest.mark.parametrize("at", [1, 2])
+@pytest.mark.parametrize("same_batch", [True, False])
+def test_two_writers_merge_each_batch_once(spark, tmp_path, at, same_batch):
+    schema = spark.createDataFrame([], "k string, n bigint").schema
+    batch = spark.createDataFrame([("a", 5)], schema)
+    first = MergedTable(spark, str(tmp_path / "t"), schema, ["k"], {"n": "sum"})
+    second = Interrupted(spark, str(tmp_path / "t"), schema, ["k"], {"n": "sum"})
+    second.at, second.other = at, lambda: first.commit(batch, "one")
+    assert second.commit(batch, "one" if same_batch else "two") is not same_batch
+    assert rows(first.read()) == [("a", 5 if same_batch else 10)]
+
+
 def test_backfill_equals_rollup_and_resumes(spark, odd, tmp_path):
     customers, purchases = odd
     purchases = purchases.where(F.col("received_at") < F.lit("2016-02-01").cast("timestamp"))

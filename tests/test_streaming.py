@@ -58,11 +58,13 @@ def test_rollup_stream_survives_restarts_and_replays(spark, odd, tmp_path):
         start_rollup_stream(stream, customers, root).awaitTermination()
 
     publish(pieces[0], landing)
-    # The first epoch is merged, as if a run had stored it and stopped
-    # before its checkpoint recorded the epoch: the replay must be skipped.
-    first = spark.read.parquet(landing).select("epoch_s", "customer_id", "amount")
+    run()
+    # The first epoch is merged; take back the checkpoint's record of that, as
+    # if the run had stopped in between: the replay must be skipped.
     table = jobs.rollup_table(spark, f"{root}/table")
-    jobs.merge_sales_batch(table, first, lookup.customer_state_lookup(customers), "epoch-000000000000")
+    assert table.contains("epoch-000000000000")
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(root, "checkpoint", "commits", name))
     run()
     publish(pieces[1], landing)
     run()
@@ -72,6 +74,10 @@ def test_rollup_stream_survives_restarts_and_replays(spark, odd, tmp_path):
     expected = jobs.rollup(customers, purchases.select("epoch_s", "customer_id", "amount"))
     assert sorted(rows(rollup_table(spark, root)), key=str) == sorted(rows(expected), key=str)
     assert len(table.log()) >= 4
+    # A new checkpoint would number its epochs from 0 again.
+    os.rename(f"{root}/checkpoint", f"{root}/old-checkpoint")
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        run()
 
 
 def test_sale_line_intake_writes_each_line_once(spark, odd, tmp_path):

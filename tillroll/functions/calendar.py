@@ -18,6 +18,8 @@ CALENDAR_PARTS = ("year", "month", "day", "hour")
 _UTC_NAMES = {"UTC", "Z", "ETC/UTC", "GMT", "ETC/GMT"}
 
 
+# Timestamps count microseconds in 64 bits; two days are left for zone offsets.
+_LAST_SECOND = (1 << 63) // 1_000_000 - 2 * 86_400
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -39,6 +41,12 @@ def wall_clock(epoch_s: str | Column, tz: str | Column = "UTC") -> Column:
     return F.timestamp_add("SECOND", _local_seconds(epoch_s, tz), _epoch_ntz())
 
 
+def has_calendar(epoch_s: str | Column) -> Column:
+    """True for instants within the range of Spark's timestamps, in any zone
+    (some 292,000 years either side of 1970)."""
+    return _col(epoch_s).between(-_LAST_SECOND, _LAST_SECOND)
+
+
 def _is_utc(tz: str | Column) -> bool:
     return isinstance(tz, str) and tz.upper() in _UTC_NAMES
 

@@ -62,6 +62,10 @@ def customer_year_sales(sales: DataFrame) -> DataFrame:
 # over several tasks.
 HOT_CUSTOMER_ROWS = 5_000_000
 
+# Bytes of hot customers that may be broadcast, whatever the session's own
+# threshold: room for some 3 million of them, or 15 trillion sales.
+HOT_SET_BYTES = 256 << 20
+
 
 def hot_customers(rows: DataFrame, min_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame:
     """``customer_id, buckets``: customers with more than ``min_rows`` rows
@@ -129,7 +133,7 @@ def attach_state(
     elif split_hot:
         # Materialized once: it is measured, then broadcast to both sides.
         hot = hot_customers(rows.select("customer_id"), hot_rows).checkpoint(eager=True)
-        if not hot.isEmpty() and fits_broadcast(hot):
+        if 0 < lookup_bytes(hot) <= HOT_SET_BYTES:
             joined = _split_hot_customers(rows, known, hot, how)
         else:
             joined = rows.join(known, "customer_id", how)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tillroll.functions.calendar import wall_clock
+from tillroll.functions.calendar import has_calendar, wall_clock
 from tillroll.functions.render import LAYOUTS
 from tillroll.operators.aggregate import (
     sales_rollup,
@@ -33,7 +33,7 @@ from tillroll.sources.lines import (
     parse_sale_lines,
     scan_lines,
 )
-from tillroll.sources.report_io import publish, refuse_existing
+from tillroll.sources.report_io import publish, refuse_existing, staged
 from tillroll.sources.snapshots import MergedTable
 
 ROLLUP_SCHEMA = StructType(
@@ -175,8 +175,9 @@ def known_feed_sales(customer_feed: DataFrame, sales_feed: DataFrame) -> DataFra
 
 
 def feed_rollup(customer_feed: DataFrame, sales_feed: DataFrame, tz: str | Column = "UTC") -> DataFrame:
-    """Five-grain totals over valid sales lines of known customers."""
-    sales = feed_sales(sales_feed).select("epoch_s", "customer_id", "amount")
+    """Five-grain totals over valid sales lines of known customers, without
+    those whose time is beyond any calendar."""
+    sales = feed_sales(sales_feed).where(has_calendar("epoch_s")).select("epoch_s", "customer_id", "amount")
     return rollup(feed_customers(customer_feed), sales, tz=tz, on_missing="drop")
 
 
@@ -184,10 +185,11 @@ def quarantine(customer_feed: DataFrame, sales_feed: DataFrame) -> DataFrame:
     """Every line set aside from the raw feeds, in one table:
     ``kind, source_file, line_no, value, reason``. ``kind`` is
     ``customer_rejects`` or ``sale_rejects`` (malformed lines, with the
-    failing check as reason) or ``unknown_customer_sales`` (valid sales lines
+    failing check as reason, or ``epoch_range`` for a time beyond any calendar) or ``unknown_customer_sales`` (valid sales lines
     whose customer has no valid line, reason ``unknown_customer``)."""
     cust = classify_customer_lines(customer_feed)
-    sale = classify_sale_lines(sales_feed)
+    reason = F.coalesce("reason", F.when(~has_calendar("epoch_s"), F.lit("epoch_range")))
+    sale = classify_sale_lines(sales_feed).withColumn("reason", reason)
     cols = ["source_file", "line_no", "value", "reason"]
     customer_rejects = cust.where(F.col("reason").isNotNull()).select(F.lit("customer_rejects").alias("kind"), *cols)
     sale_rejects = sale.where(F.col("reason").isNotNull()).select(F.lit("sale_rejects").alias("kind"), *cols)
@@ -215,13 +217,13 @@ def quarantined_report(
     Writes the set-aside lines to ``<out_root>/quarantine`` (Parquet,
     partitioned by ``kind``; see ``quarantine``) in one job, then the report
     folder ``<out_root>/report``; returns the report as ``line_no, line``.
-    Each feed is read once per output. A rerun after a stop keeps a
-    completed quarantine (the same feeds give the same lines) and fails only
-    when the report is complete too.
+    ``out_root`` appears only when both are complete, so they always speak of
+    the same feeds, and must not exist before.
     """
-    publish(quarantine(customer_feed, sales_feed), f"{out_root}/quarantine", if_complete="skip", partition_by=["kind"])
-    totals = feed_rollup(customer_feed, sales_feed, tz=tz)
-    return write_report(render_lines(totals, layout), f"{out_root}/report")
+    with staged(sales_feed.sparkSession, out_root) as root:
+        publish(quarantine(customer_feed, sales_feed), f"{root}/quarantine", partition_by=["kind"])
+        totals = feed_rollup(customer_feed, sales_feed, tz=tz)
+        return write_report(render_lines(totals, layout), f"{root}/report")
 
 
 def merge_sales_batch(

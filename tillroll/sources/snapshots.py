@@ -11,16 +11,22 @@ Without a transactional table format, a table whose merges are a per-key
 * readers take the newest base and the deltas after it and combine them
   per key.
 
-So a merge writes the size of its batch, not of the table; creating a
-marker fails if another writer took that sequence number; a merge that
+So a merge writes the size of its batch, not of the table, and a merge that
 stops part-way leaves only an unreferenced folder, so the table stays as it
-was; and a batch id already in the log is never merged twice. The log is
-read with one folder listing, without a Spark job. Old folders are kept.
+was. The log is read with one folder listing, without a Spark job. Old
+folders are kept.
+
+Several writers may merge at once. Whoever creates the file
+``commits/claim<seq>`` owns that number, and only the number after the end of
+the log may be claimed. A writer that loses reads the log again, stops if its
+batch is there by now, and otherwise takes the next number: no batch is ever
+merged twice.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +41,9 @@ _MARKER = re.compile(r"([db])([0-9]{10})\.([0-9a-f]{32})\.((?:[0-9a-f]{2})*)")
 
 COMBINE = ("sum", "max")
 
+# Seconds to wait for a writer that has claimed a number to write its marker.
+CLAIM_WAIT = 60
+
 
 class MergedTable:
     """A table at ``root`` with the given schema, unique on ``keys``; each
@@ -72,8 +81,8 @@ class MergedTable:
                 entries.append((int(seq), kind, folder, bytes.fromhex(batch_hex).decode("utf-8")))
         return sorted(entries)
 
-    def _folder(self, seq: int, kind: str, folder: str) -> str:
-        return f"{self.root}/data/{kind}{seq:010d}-{folder}"
+    def _folder(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"
 
     def contains(self, batch_id: str) -> bool:
         """True when the batch has been merged."""
@@ -93,37 +102,60 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current table: one row per key (empty before the first merge)."""
-        live = self._live(self.log())
+        return self._read(self.log())
+
+    def _read(self, log) -> DataFrame:
+        live = self._live(log)
         if not live:
             return self.spark.createDataFrame([], self.schema)
-        folders = [self._folder(seq, kind, folder) for seq, kind, folder, _ in live]
+        folders = [self._folder(folder) for _, _, folder, _ in live]
         df = self.spark.read.schema(self.schema).parquet(*folders)
         return df if len(folders) == 1 else self._combined(df)
 
-    def _write(self, df: DataFrame, kind: str, batch_id: str, seq: int) -> None:
+    def _write(self, df: DataFrame) -> str:
+        """Write rows as a data folder that no marker names yet."""
         folder = uuid.uuid4().hex
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._folder(seq, kind, folder))
-        marker = f"{self.log_path}/{kind}{seq:010d}.{folder}.{batch_id.encode('utf-8').hex()}"
-        if not create_marker(self.spark, marker, lambda name: name[1:11] == f"{seq:010d}"):
-            raise RuntimeError(f"commit {seq} of {self.root} was made by another writer")
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._folder(folder))
+        return folder
+
+    def _append(self, log, kind: str, folder: str, batch_id: str = "") -> bool:
+        """Make ``folder`` the commit after ``log``; False when another
+        writer has claimed that place."""
+        seq = (log[-1][0] if log else 0) + 1
+        if not create_marker(self.spark, f"{self.log_path}/claim{seq:010d}"):
+            return False
+        return create_marker(self.spark, f"{self.log_path}/{kind}{seq:010d}.{folder}.{batch_id.encode('utf-8').hex()}")
 
     def commit(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` (rows of the table's schema, keys may repeat) as
-        ``batch_id``. Returns False, and stores nothing, when the batch was
-        merged before. Compacts after every ``compact_every`` deltas."""
-        log = self.log()
-        if any(kind == "d" and b == batch_id for _, kind, _, b in log):
+        ``batch_id``. Returns False, and adds nothing to the table, when the
+        batch was merged before. Compacts after every ``compact_every``
+        deltas."""
+        if self.contains(batch_id):
             return False
-        seq = (log[-1][0] if log else 0) + 1
-        self._write(self._combined(batch), "d", batch_id, seq)
+        folder = self._write(self._combined(batch))
+        seen, since = None, time.monotonic()
+        while True:
+            log = self.log()
+            if any(kind == "d" and b == batch_id for _, kind, _, b in log):
+                return False
+            if self._append(log, "d", folder, batch_id):
+                break
+            if len(log) != seen:
+                seen, since = len(log), time.monotonic()
+            elif time.monotonic() - since > CLAIM_WAIT:
+                raise RuntimeError(
+                    f"a writer of {self.root} claimed the commit after number {log[-1][0] if log else 0} and stopped;"
+                    " if none is running, delete that claim file"
+                )
+            time.sleep(0.1)
         if len(self._live(log)) + 1 > self.compact_every:
             self.compact()
         return True
 
     def compact(self) -> None:
         """Write the current table as a new base, so readers combine one
-        folder instead of many."""
+        folder instead of many. Gives way to a merge made meanwhile."""
         log = self.log()
-        if len(self._live(log)) <= 1:
-            return
-        self._write(self.read(), "b", "", log[-1][0] + 1)
+        if len(self._live(log)) > 1:
+            self._append(log, "b", self._write(self._read(log)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -70,14 +71,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def create_marker(spark: SparkSession, path: str, taken) -> bool:
-    """Create the empty file ``path`` unless a file in its folder has a
-    name for which ``taken(name)`` is true; False when one has."""
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create the empty file ``path``; False when it exists. Of several
+    writers that try at once, the file system lets one succeed."""
     fs, p = _fs(spark, path)
-    parent = p.getParent()
-    if fs.exists(parent):
-        if any(taken(st.getPath().getName()) for st in fs.listStatus(parent)):
+    fs.mkdirs(p.getParent())
+    try:
+        return bool(fs.createNewFile(p))
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
             return False
-    else:
-        fs.mkdirs(parent)
-    return bool(fs.createNewFile(p))
+        raise

@@ -23,6 +23,7 @@ from tillroll.functions.calendar import CALENDAR_PARTS
 from tillroll.operators.aggregate import state_hour_sales
 from tillroll.operators.lookup import customer_state_lookup
 from tillroll.sources.snapshots import MergedTable
+from tillroll.streaming.epochs import epoch_batch, refuse_foreign_checkpoint
 
 HOURLY_SCHEMA = StructType(
     [
@@ -51,14 +52,16 @@ def start_hourly_sales(
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the hourly table ``<table_root>/table`` and the late side table
-    ``<table_root>/late``. Returns the totals query and the late query."""
+    ``<table_root>/late``. Returns the totals query and the late query. A
+    filled table whose checkpoint was replaced is refused."""
     spark = sales_stream.sparkSession
     table = hourly_store(spark, table_root)
+    refuse_foreign_checkpoint(table, f"{table_root}/checkpoint/totals")
     lookup = customer_state_lookup(customers).checkpoint(eager=True)
     rows = sales_stream.select("epoch_s", "customer_id", "amount", "received_at")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"epoch-{epoch_id:012d}"
+        batch_id = epoch_batch(epoch_id)
         if not table.contains(batch_id):
             table.commit(state_hour_sales(batch, lookup), batch_id)
 

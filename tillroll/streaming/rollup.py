@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.lookup import customer_state_lookup
 from tillroll.plans.jobs import merge_sales_batch, rollup_table as stored_rollup
+from tillroll.streaming.epochs import epoch_batch, refuse_foreign_checkpoint
 
 
 def start_rollup_stream(
@@ -31,13 +32,15 @@ def start_rollup_stream(
     sale seen so far. ``customers`` is a static table, reduced to one state
     per id and checkpointed once. The stream checkpoint is
     ``<table_root>/checkpoint``; it belongs with the table, since the table's
-    log records the stream's epoch ids."""
+    log records the stream's epoch ids, and a filled table with another
+    checkpoint is refused."""
     spark = sales_stream.sparkSession
     table = stored_rollup(spark, f"{table_root}/table")
+    refuse_foreign_checkpoint(table, f"{table_root}/checkpoint")
     lookup = customer_state_lookup(customers).checkpoint(eager=True)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_sales_batch(table, batch, lookup, f"epoch-{epoch_id:012d}", tz)
+        merge_sales_batch(table, batch, lookup, epoch_batch(epoch_id), tz)
 
     writer = (
         sales_stream.select("epoch_s", "customer_id", "amount")
