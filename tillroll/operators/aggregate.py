@@ -166,16 +166,16 @@ def add_rollups(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def approx_active_customers(
-    sales: DataFrame, lookup: DataFrame, lg_k: int = 14, tz: str | Column = "UTC"
+    sales: DataFrame, lookup: DataFrame, error: float = 0.01, tz: str | Column = "UTC"
 ) -> DataFrame:
     """``state, year, month, active_customers``: the number of distinct
-    buying customers per state and month, estimated with HyperLogLog
-    sketches (``hll_sketch_agg``).
+    buying customers per state and month, estimated with HyperLogLog++
+    (``approx_count_distinct``).
 
-    With ``lg_k`` = 14 the relative standard error is about 0.8%, so a row
-    is off by 5% only beyond six standard deviations; small groups are
-    counted almost exactly. Sketches are merged map-side and stay compact
-    for sparse groups, so a task ships one small sketch per group it saw.
+    ``error`` is the largest relative standard error, so by default a row is
+    off by 5% only beyond five standard deviations; small groups are counted
+    almost exactly. A task ships one sketch of a few kilobytes per group it
+    saw, and hash aggregation holds them without sorting the sales.
     With a broadcastable lookup no sale or customer id is shuffled;
     otherwise sales are reduced to distinct (customer, month) pairs map-side
     before the shuffle join. An estimate is never below 1.
@@ -186,9 +186,8 @@ def approx_active_customers(
         monthly = attach_state(rows, lookup, broadcast=True)
     else:
         monthly = attach_state(rows.distinct(), lookup, broadcast=False)
-    sketches = monthly.groupBy("state", "year", "month").agg(F.hll_sketch_agg("customer_id", lg_k).alias("_sketch"))
-    estimate = F.hll_sketch_estimate("_sketch").cast("double")
-    return sketches.select("state", "year", "month", F.greatest(estimate, F.lit(1.0)).alias("active_customers"))
+    estimate = F.approx_count_distinct("customer_id", error).cast("double")
+    return monthly.groupBy("state", "year", "month").agg(F.greatest(estimate, F.lit(1.0)).alias("active_customers"))
 
 
 def late_sales_by_state_day(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import executor_zone
 from tillroll.operators import aggregate, enrich, lookup, quality
-from tillroll.operators.report import render_lines, report_differences
+from tillroll.operators.report import render_lines, report_differences, write_report
 from tillroll.plans import jobs
 from tillroll.sources import lines as text
 from tillroll.sources.report_io import publish, read_report_lines, report_rows
@@ -331,8 +331,9 @@ def report_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows an old 32-bit report got wrong."""
     shoppers, purchases = _shoppers(spark, tables_dir), _purchases(spark, tables_dir)
     exact, wrapped = new_output_path(spark, "report_exact"), new_output_path(spark, "report_wrapped")
-    jobs.report(shoppers, purchases, exact)
-    jobs.report(shoppers, purchases, wrapped, wrap_int32=True)
+    totals = jobs.rollup(shoppers, purchases).checkpoint()
+    write_report(render_lines(totals), exact)
+    write_report(render_lines(aggregate.wrapped_rollup(totals)), wrapped)
     return report_differences(read_report_lines(spark, exact), read_report_lines(spark, wrapped))
 
 
