@@ -23,14 +23,22 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 PHONE = r"(?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{4}|\+\d{1,3}(?:[ .-]\d{2,4}){3}|\d{3}-\d{3}-\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 SSN = r"\d{3}-\d{2}-\d{4}"
 DATE = r"(?:19|20)\d\d-[01]\d-[0-3]\d"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
 SECRET = r"(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?[A-Za-z0-9+/_-]{8,}"
+#: What must not follow a value.
+END = r"(?![\w-]|\.\d)"
+NUMBER = rf"\d++(?:-\d++)*+{END}"
+#: Neighbouring numbers, up to the next value of another kind. Which of them
+#: are card numbers only the check digits tell.
+NUMBERS = rf"(?=(?:[ -]?\d){{13}}){NUMBER}(?: (?!(?:{DATE}|{SSN}|{IP}|{PHONE}){END}){NUMBER})*+"
+#: How card numbers are grouped where other numbers stand next to them. Rows of
+#: years and of short numbers are none.
+CARD_GROUPS = r"^(?!(?:19|20)\d\d[ -])(?:\d{4,}+[ -]?)++(?:\d{1,3}[ -]?)?$"
 #: Any value, standing apart from letters and digits around it.
-VALUE = rf"(?<![\w.+-])(?:{EMAIL}|{DATE}|{SSN}|{IP}|{PHONE}|{CARD}|{ACCESS_KEY}|{SECRET})(?![\w-]|\.\d)"
+VALUE = rf"(?<![\w.+-])(?:{EMAIL}|{DATE}|{SSN}|{IP}|{PHONE}|{NUMBERS}|{ACCESS_KEY}|{SECRET}){END}"
 #: Days of the period within which dates are exchanged, from 1900 on.
 LEFT_DAYS, RIGHT_DAYS = 272, 271
 
@@ -122,11 +130,54 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), counted), F.lit(0), lambda a, b: a + b)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (_luhn_sum(digits) % 10 == 0)
+
+
 def _card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = F.concat(F.substring(digits, 1, 1), permute_characters(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card"))
     check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(_luhn_sum(digits) % 10 == 0, _fill_digits(value, F.concat(body, check.cast("string")))).otherwise(value)
+    return _fill_digits(value, F.concat(body, check.cast("string")))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Replace the card numbers in a row of numbers, such as a card with its
+    expiry date and security code. From each number on, the longest run with
+    a right check digit counts; without any, the row as a whole may."""
+
+    def run(groups: Column, at: Column, size: Column) -> Column:
+        return F.array_join(F.slice(groups, at, size), "")
+
+    def longest(groups: Column, at: Column) -> Column:
+        def valid(size: Column) -> Column:
+            text = run(groups, at, size)
+            return text.rlike(CARD_GROUPS) & _is_card(F.regexp_replace(text, r"\D", ""))
+
+        sizes = F.sequence(F.lit(1), F.least(F.lit(5), F.size(groups) - at + 1))
+        return F.coalesce(F.array_max(F.filter(sizes, valid)), F.lit(0))
+
+    def replaced(groups: Column, sizes: Column) -> Column:
+        def put(done: Column, at: Column) -> Column:
+            size, free = F.get(sizes, at - 1), at >= done["next"]
+            text = F.when(~free, "").when(size > 0, _card(run(groups, at, size), key)).otherwise(F.get(groups, at - 1))
+            return F.struct(
+                F.concat(done["text"], text).alias("text"), F.when(free & (size > 0), at + size).otherwise(done["next"]).alias("next")
+            )
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        row = F.when(_is_card(F.regexp_replace(value, r"\D", "")), _card(value, key)).otherwise(value)
+        return F.when(F.array_max(sizes) > 0, F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, put)["text"]).otherwise(row)
+
+    def search(groups: Column) -> Column:
+        return _bound(F.transform(groups, lambda _, at: longest(groups, at + 1)), lambda sizes: replaced(groups, sizes))
+
+    return _bound(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), search)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -160,7 +211,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^{ACCESS_KEY}$"), _after(value, "^AKIA", key, "access key"))
         .when(value.rlike(f"^{SECRET}$"), _after(value, r"^\w+ ?[=:] ?[\"']?", key, "secret"))
         .when(value.rlike(f"^(?:{SSN}|{PHONE})$"), _after(value, r"^(?:\+\d+[ .-]?\(?|\()?\d?", key, "phone"))
-        .otherwise(_card(value, key))
+        .otherwise(_cards(value, key))
     )
 
 
