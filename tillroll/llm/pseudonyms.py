@@ -1,9 +1,11 @@
 """Format-preserving pseudonyms for personal data, from Spark functions only.
 
-Card numbers, phone numbers, social security numbers, IP addresses, dates,
-e-mail addresses and access secrets are replaced by values of the same form.
-Numbers and dates are checked before they count (card numbers by their check
-digit, dates by the calendar) and stay valid afterwards. Each value goes
+Card numbers, bank accounts (IBAN), phone numbers, social security numbers, IP
+addresses, dates, e-mail addresses and access secrets are replaced by values of
+the same form. Numbers and dates are checked before they count (card numbers
+and accounts by their check digits, dates by the calendar) and stay valid
+afterwards. Phone numbers count with a country code in any grouping, else in
+groups of three, three and four digits; dates count with a year of four digits. Each value goes
 through a keyed Feistel network over its own format, so equal values get equal
 pseudonyms in all documents, different values get different ones, and without
 the key none can be traced back.
@@ -21,11 +23,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-PHONE = r"(?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{4}|\+\d{1,3}(?:[ .-]\d{2,4}){3}|\d{3}-\d{3}-\d{4}"
+EMAIL = r"[A-Za-z0-9_][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+#: A separator within a phone number, but not the one before a card number.
+_GAP = r"[ .-](?!\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4}|\d{13})"
+PHONE = (
+    r"(?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{3,4}[ -]?\d{4}"
+    r"|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+    rf"|\+[2-9]\d{{0,2}}(?:[ .-]?\(\d{{1,4}}\))?(?:(?:{_GAP})?\d){{6,13}}|\+\d{{1,3}}(?:[ .-]\d{{2,4}}){{3}}"
+)
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: What stays of a phone number: its country code and one more digit.
+PHONE_START = r"^(?:\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)[ .-]?\(?|1[ .-]\(?|\()?\d?"
 SSN = r"\d{3}-\d{2}-\d{4}"
-DATE = r"(?:19|20)\d\d-[01]\d-[0-3]\d"
+DATE = (
+    r"(?:19|20)\d\d(?:-[01]?\d-[0-3]?\d|/[01]?\d/[0-3]?\d|\.[01]?\d\.[0-3]?\d)"
+    r"|[0-3]?\d(?:-[0-3]?\d-|/[0-3]?\d/|\.[0-3]?\d\.)(?:19|20)\d\d"
+)
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "(?=[A-Z]{2}\\d\\d)(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
+) + ")"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
 SECRET = r"(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?[A-Za-z0-9+/_-]{8,}"
 #: What must not follow a value.
@@ -38,7 +61,7 @@ NUMBERS = rf"(?=(?:[ -]?\d){{13}}){NUMBER}(?: (?!(?:{DATE}|{SSN}|{IP}|{PHONE}){E
 #: years and of short numbers are none.
 CARD_GROUPS = r"^(?!(?:19|20)\d\d[ -])(?:\d{4,}+[ -]?)++(?:\d{1,3}[ -]?)?$"
 #: Any value, standing apart from letters and digits around it.
-VALUE = rf"(?<![\w.+-])(?:{EMAIL}|{DATE}|{SSN}|{IP}|{PHONE}|{NUMBERS}|{ACCESS_KEY}|{SECRET}){END}"
+VALUE = rf"(?<!\w){EMAIL}(?!\w)|(?<![\w.+-])(?:{DATE}|{SSN}|{IP}|{PHONE}|{NUMBERS}|{IBAN}|{ACCESS_KEY}|{SECRET}){END}"
 #: Days of the period within which dates are exchanged, from 1900 on.
 LEFT_DAYS, RIGHT_DAYS = 272, 271
 
@@ -105,16 +128,16 @@ def _permute_numbers(left: Column, right: Column, left_size: int, right_size: in
     return _feistel(left.cast("bigint"), right.cast("bigint"), mixed)
 
 
-def _fill_digits(form: Column, digits: Column) -> Column:
-    """``form`` with its digits replaced, in order, by those of ``digits``."""
-    places = F.split(F.regexp_replace(form, r"\d", "0"), "")
+def _fill(form: Column, characters: Column) -> Column:
+    """``form`` with its digits and capitals replaced, in order, by ``characters``."""
+    places = F.split(F.regexp_replace(form, "[0-9A-Z]", "0"), "")
     state = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
     def put(done: Column, char: Column) -> Column:
-        digit = char == "0"
+        filled = char == "0"
         return F.struct(
-            F.concat(done["text"], F.when(digit, F.substring(digits, done["next"], F.lit(1))).otherwise(char)).alias("text"),
-            (done["next"] + digit.cast("int")).alias("next"),
+            F.concat(done["text"], F.when(filled, F.substring(characters, done["next"], F.lit(1))).otherwise(char)).alias("text"),
+            (done["next"] + filled.cast("int")).alias("next"),
         )
 
     return F.aggregate(places, state, put)["text"]
@@ -143,7 +166,7 @@ def _card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = F.concat(F.substring(digits, 1, 1), permute_characters(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card"))
     check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return _fill_digits(value, F.concat(body, check.cast("string")))
+    return _fill(value, F.concat(body, check.cast("string")))
 
 
 def _cards(value: Column, key: str) -> Column:
@@ -187,11 +210,69 @@ def _ip(value: Column, key: str) -> Column:
     return F.concat_ws(".", *(octet.cast("string") for octet in octets))
 
 
+def _iban(value: Column, key: str) -> Column:
+    account = F.replace(value, F.lit(" "), F.lit(""))
+    country, body = F.substring(account, 1, 2), F.substring(account, F.lit(5), F.length(account))
+
+    def remainder(characters: Column) -> Column:
+        """Of the number that has 10 to 35 in place of letters, by 97."""
+
+        def add(rest: Column, char: Column) -> Column:
+            return F.when(char <= "9", rest * 10 + char.cast("int")).otherwise(rest * 100 + F.ascii(char) - 55) % 97
+
+        return F.aggregate(F.split(characters, ""), F.lit(0), add)
+
+    new = permute_characters(body, key, "iban")
+
+    def filled(new: Column) -> Column:
+        check = F.lpad((98 - remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+        return _fill(value, F.concat(country, check, new))
+
+    right = remainder(F.concat(body, F.substring(account, 1, 4))) == 1
+    return F.when(right, _bound(new, filled)).otherwise(value)
+
+
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    halves = _permute_numbers(F.floor(day / RIGHT_DAYS), day % RIGHT_DAYS, LEFT_DAYS, RIGHT_DAYS, key, "date")
-    moved = F.date_add(F.lit("1900-01-01").cast("date"), (halves["left"] * RIGHT_DAYS + halves["right"]).cast("int"))
-    return F.coalesce(F.date_format(moved, "yyyy-MM-dd"), value)
+    """Another date, written in the same order and with the same separators.
+    With slashes or hyphens before the year the month comes first if it can,
+    with dots the day does."""
+    first = F.lit("1900-01-01").cast("date")
+    parts, mark = F.split(value, r"\D"), F.regexp_extract(value, r"\D", 0)
+    size = F.when(value.rlike(r"\b\d\b"), 1).otherwise(2)
+
+    def moved(date: Column) -> Column:
+        day = F.datediff(date, first)
+        halves = _permute_numbers(F.floor(day / RIGHT_DAYS), day % RIGHT_DAYS, LEFT_DAYS, RIGHT_DAYS, key, "date")
+        return F.date_add(first, (halves["left"] * RIGHT_DAYS + halves["right"]).cast("int"))
+
+    def moved_late(date: Column) -> Column:
+        """Exchange days after the 12th for one another, so that the result
+        can't be read in the other order."""
+        return F.aggregate(F.sequence(F.lit(1), F.lit(60)), moved(date), lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(moved(d)))
+
+    def read(year: int, month: int, day: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", parts[year], parts[month], parts[day]), "yyyy-M-d")
+
+    def written(date: Column, order: str) -> Column:
+        """``date`` with its parts in the ``order`` of their initials."""
+        shown = {"y": F.year(date).cast("string")}
+        for name, number in (("m", F.month(date)), ("d", F.dayofmonth(date))):
+            shown[name] = F.lpad(number.cast("string"), F.greatest(size, F.length(number.cast("string"))), F.lit("0"))
+        return F.concat(shown[order[0]], mark, shown[order[1]], mark, shown[order[2]])
+
+    def replaced(usual: Column, other: Column, order: str, other_order: str) -> Column:
+        return (
+            F.when(usual.isNotNull(), _bound(moved(usual), lambda d: written(d, order)))
+            .when(other.isNotNull(), _bound(moved_late(other), lambda d: written(d, other_order)))
+            .otherwise(value)
+        )
+
+    month_first, day_first = read(2, 0, 1), read(2, 1, 0)
+    return (
+        F.when(value.rlike(r"^\d{4}"), F.coalesce(_bound(moved(read(0, 1, 2)), lambda d: written(d, "ymd")), value))
+        .when(mark == ".", replaced(day_first, month_first, "dmy", "mdy"))
+        .otherwise(replaced(month_first, day_first, "mdy", "dmy"))
+    )
 
 
 def _after(value: Column, kept: str, key: str, label: str) -> Column:
@@ -206,11 +287,12 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(permute_characters(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), key, "email"), ending)
     return (
         F.when(value.contains("@"), email)
-        .when(value.rlike(f"^{DATE}$"), _date(value, key))
+        .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(f"^{IP}$"), _ip(value, key))
         .when(value.rlike(f"^{ACCESS_KEY}$"), _after(value, "^AKIA", key, "access key"))
         .when(value.rlike(f"^{SECRET}$"), _after(value, r"^\w+ ?[=:] ?[\"']?", key, "secret"))
-        .when(value.rlike(f"^(?:{SSN}|{PHONE})$"), _after(value, r"^(?:\+\d+[ .-]?\(?|\()?\d?", key, "phone"))
+        .when(value.rlike(f"^(?:{SSN}|{PHONE})$"), _after(value, PHONE_START, key, "phone"))
+        .when(value.rlike(f"^{IBAN}$"), _iban(value, key))
         .otherwise(_cards(value, key))
     )
 
