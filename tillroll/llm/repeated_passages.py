@@ -137,7 +137,10 @@ class Suffixes:
         self.anchor, self.lead, self.first, self.last = _anchors(self.text, valid)
         piece = np.searchsorted(ends, self.first, "right")
         self.doc = np.array([d for d, _, _ in pieces], dtype=np.int64)[piece]
-        self.start = self.first + (np.array([offset for _, offset, _ in pieces]) - (ends - sizes))[piece]
+        offsets = np.array([offset for _, offset, _ in pieces])
+        self.start = self.first + (offsets - (ends - sizes))[piece]
+        #: Whether other runs may hold more of the document.
+        self.partial = ((offsets > 0) | (sizes > RUN_BYTES))[piece]
 
 
 def _split(part: np.ndarray) -> Iterator[np.ndarray]:
@@ -149,7 +152,9 @@ def _split(part: np.ndarray) -> Iterator[np.ndarray]:
 def _lead_hashes(suffixes: Suffixes, parts: int) -> Iterator[tuple[int, bytes | None, bytes | None]]:
     """Yield a part's number with the hashes of leads, or with suffixes whose
     lead is already known to be in several documents. A lead that several
-    documents of the run hold is sent once."""
+    documents of the run hold is sent once, for the smallest. If that document
+    goes on in other runs, the largest is sent too: else the lead would seem to
+    be in one document only, and its places in those runs would be left out."""
     order = np.argsort(suffixes.lead, kind="stable")
     lead, doc, start = suffixes.lead[order], suffixes.doc[order], suffixes.start[order]
     new = np.append(True, lead[1:] != lead[:-1])[: len(lead)]
@@ -157,7 +162,8 @@ def _lead_hashes(suffixes: Suffixes, parts: int) -> Iterator[tuple[int, bytes |
     many = (doc[begin] != doc[np.append(begin[1:], len(lead)) - 1])[np.cumsum(new) - 1]
     if many.any():
         yield int(doc[0]) % parts, None, _pack(int(many.sum()), _planes(doc[many]), _planes(start[many]))
-    sent = new | ~many
+    last = np.append(new[1:], True)[: len(lead)]
+    sent = new | ~many | (last & suffixes.partial[order][begin][np.cumsum(new) - 1])
     lead, doc, start = lead[sent], doc[sent], start[sent]
     part = (lead >> np.uint64(20)) % np.uint64(parts)
     for own in _split(part):
