@@ -271,6 +271,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents without the near copies of a document with a smaller
-    id, with all their columns."""
+    id, with all their columns. Documents without an id all stay."""
     first = near_duplicate_classes(docs, least).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    known = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return known.union(docs.where("doc_id IS NULL"))
