@@ -4,7 +4,8 @@ Pages of one site share their template. Each page is compared with the page of
 the same host whose URL is nearest, both are read as lines of text (one per
 block element), aligned by their longest common subsequence, and the shared
 lines go. What HTML itself marks as no part of the article (navigation, forms,
-scripts, adverts, comments and so on) is never read. Text inside an element
+scripts, adverts, comments and so on) is left out, unless the page's only
+article lies in it. Text inside an element
 that the page declares to be its article or main part is known to be content,
 so it stays even where a neighbour holds the same line, such as a reprint.
 
@@ -17,9 +18,11 @@ pages are partitioned. Repeated rows give repeated results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,10 +32,12 @@ from pyspark.sql import functions as F
 IGNORED = frozenset(
     "head nav footer aside script style noscript template form button select textarea iframe object svg canvas dialog menu".split()
 )
-#: Class names, ids and roles of blocks that hold no article text.
+#: Whole class names, ids and roles of blocks that hold no article text.
 IGNORED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|footer|related|share|sharing|social|comments?|disqus|respond|popup|modal|complementary|contentinfo|search)(?:$|[\s_-])",
+    r"(?:(?:site|page|main|primary|secondary|global|top|bottom|left|right|post|entry)[_-])?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|nav|navbar|navigation"
+    r"|breadcrumbs?|footer|related|share|sharing|social|comments?|disqus|respond|popup|modal|complementary|contentinfo|search)"
+    r"(?:[_-](?:area|list|section|box|bar|slot|unit|banner|notice|links?|posts?|articles?|buttons?|icons?|form|widget|menu|nav))?",
     re.IGNORECASE,
 )
 #: Elements that begin and end a line.
@@ -43,58 +48,148 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+#: Elements whose content ends only with them, whatever end tags it holds.
+SCOPES = frozenset("table td th caption button object template".split())
+TABLE_PARTS = frozenset("table caption tbody thead tfoot tr td th".split())
+IN_HEAD = frozenset("base link meta title script style template noscript".split())
+#: Elements that may lack an end tag: what each start tag ends, and the
+#: elements beyond which it ends nothing.
+ENDED_BY = {
+    "li": ({"li"}, SCOPES | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, SCOPES | {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "caption"}, {"table", "tr"})),
+    "tr": ({"tr", "td", "th", "caption"}, {"table"}),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
+}
+ENDS_PARAGRAPH = BLOCKS - set("body br caption html tbody td tfoot th thead tr".split()) | set("aside details dialog footer form menu nav search summary".split())
+
+
+class Element(NamedTuple):
+    tag: str
+    #: The innermost ignored element around the content, by number, or -1.
+    ignored: int
+    #: Whether the content is declared to be the article.
+    content: bool
+
+
 class PageLines(HTMLParser):
     """Collects a page's lines as (text, whether it is declared content)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self._text: list[str] = []
-        self._content = 0
-        # The element being skipped, and how many of its kind are open.
-        self._skipped, self._depth = "", 0
+        self._open = [Element("", -1, False)]
+        self._count: Counter[str] = Counter()
+        # Texts and ends of lines (None), each with the element around it.
+        self._parts: list[tuple[str | None, Element]] = []
+        # The ignored element around each ignored element and each article.
+        self._around: list[int] = []
+        self._articles: list[int] = []
         self.feed(html)
         self.close()
-        self._end_line()
+        self.lines = self._read_lines()
+
+    def _left_out(self) -> list[bool]:
+        """Of each ignored element, whether its text is left out. If all
+        articles lie in ignored elements, those around the outermost stay."""
+        depth: list[int] = []
+        for around in self._around:
+            depth.append(1 if around < 0 else depth[around] + 1)
+        depths = [0 if around < 0 else depth[around] for around in self._articles]
+        least, stay = min(depths, default=0), set()
+        for around in (around for around, own in zip(self._articles, depths) if own == least):
+            while around >= 0 and around not in stay:
+                stay.add(around)
+                around = self._around[around]
+        out: list[bool] = []
+        for k, around in enumerate(self._around):
+            out.append(k not in stay or (around >= 0 and out[around]))
+        return out
+
+    def _read_lines(self) -> list[tuple[str, bool]]:
+        out, lines, texts, content = self._left_out(), [], [], False
+        for text, element in [*self._parts, (None, self._open[0])]:
+            if element.ignored >= 0 and out[element.ignored]:
+                continue
+            if text is not None:
+                texts.append(text)
+                content = content or element.content
+                continue
+            if line := " ".join("".join(texts).split()):
+                lines.append((line, content))
+            texts, content = [], False
+        return lines
+
+    def _close_from(self, place: int) -> None:
+        self._count.subtract(element.tag for element in self._open[place:])
+        del self._open[place:]
+
+    def _end(self, tags: set[str], within: set[str] | frozenset[str]) -> None:
+        """End the outermost open element of ``tags`` inside ``within``."""
+        if not any(self._count[tag] > 0 for tag in tags):
+            return
+        found = None
+        for place in range(len(self._open) - 1, 0, -1):
+            tag = self._open[place].tag
+            if tag in tags:
+                found = place
+            elif tag in within:
+                break
+        if found:
+            self._close_from(found)
 
     def _end_line(self) -> None:
-        line = " ".join("".join(self._text).split())
-        if line:
-            self.lines.append((line, self._content > 0))
-        self._text = []
+        self._parts.append((None, self._open[-1]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipped:
-            self._depth += tag == self._skipped
-            return
+        if self._open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close_from(len(self._open) - 1)
+        if tag in ENDS_PARAGRAPH:
+            self._end({"p"}, SCOPES)
+        if tag in ENDED_BY:
+            self._end(*ENDED_BY[tag])
         if tag in BLOCKS:
             self._end_line()
         if tag in VOID:
             return
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        if tag in IGNORED or (tag == "header" and not self._content) or (names and tag not in ("html", "body", "article", "main") and IGNORED_NAMES.search(names)):
-            self._skipped, self._depth = tag, 1
+        _, ignored, content = self._open[-1]
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split()
+        named = tag not in ("html", "body", "article", "main") and any(map(IGNORED_NAMES.fullmatch, names))
+        if tag in IGNORED or (tag == "header" and not content) or named:
+            self._around.append(ignored)
+            ignored = len(self._around) - 1
         elif tag in ("article", "main"):
-            self._content += 1
+            self._articles.append(ignored)
+            content = True
+        self._open.append(Element(tag, ignored, content))
+        self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped:
-            self._depth -= tag == self._skipped
-            if not self._depth:
-                self._skipped = ""
-            return
+        if self._count[tag] > 0:
+            block = tag in BLOCKS or tag in IGNORED
+            for place in range(len(self._open) - 1, 0, -1):
+                other = self._open[place].tag
+                if other == tag:
+                    if block:
+                        self._close_from(place)
+                    else:
+                        # Blocks that began inside go on.
+                        del self._open[place]
+                        self._count[tag] -= 1
+                    break
+                if other in SCOPES and tag not in TABLE_PARTS:
+                    break
         if tag in BLOCKS:
             self._end_line()
-        if tag in ("article", "main") and self._content:
-            self._content -= 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and not self._skipped:
+        if tag in BLOCKS:
             self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped:
-            self._text.append(data)
+        if self._open[-1].tag == "head" and data.strip():
+            self._close_from(len(self._open) - 1)
+        if self._open[-1].tag not in ("script", "style"):
+            self._parts.append((data, self._open[-1]))
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
