@@ -1,17 +1,20 @@
 """Main text of web pages, by comparing each page with its neighbour.
 
 Pages of one site share their template. Each page is compared with the page of
-the same host whose URL is nearest, both are read as lines of text (one per
+the same host whose URL is nearest and whose content differs (copies and other
+versions of the page itself tell nothing about the template), both are read as lines of text (one per
 block element), aligned by their longest common subsequence, and the shared
 lines go. What HTML itself marks as no part of the article (navigation, forms,
 scripts, adverts, comments and so on) is left out, unless the page's only
-article lies in it. Text inside an element
-that the page declares to be its article or main part is known to be content,
-so it stays even where a neighbour holds the same line, such as a reprint.
+article lies in it. Headings, paragraphs,
+lists and tables inside an element that the page declares to be its article or
+main part are known to be content, so they stay even where a neighbour holds
+the same line, such as a reprint. Other lines in there go if they are shared.
 
 Null and empty pages have an empty text, and so have pages without any line of
 their own. A host's only page, and pages without a URL, keep what the markup
-leaves. Which of several equally near neighbours is used depends on how the
+leaves. Pages at the edge of a partition are compared within it only, so there
+some may keep their menus. Which of several equally near neighbours is used depends on how the
 pages are partitioned. Repeated rows give repeated results.
 """
 
@@ -45,6 +48,13 @@ BLOCKS = frozenset(
     "address article blockquote body br caption center dd div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre"
     " section table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that hold content if they stand in an article.
+CONTENT = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre table ul".split())
+#: What is known of a line: nothing, that it stands in an article, that it is
+#: content.
+UNKNOWN, DECLARED, KNOWN = range(3)
+#: Characters of one page's versions that are kept until the next page is read.
+MOST_HELD = 32_000_000
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -68,16 +78,16 @@ class Element(NamedTuple):
     tag: str
     #: The innermost ignored element around the content, by number, or -1.
     ignored: int
-    #: Whether the content is declared to be the article.
-    content: bool
+    #: What is known of the text inside.
+    content: int
 
 
 class PageLines(HTMLParser):
-    """Collects a page's lines as (text, whether it is declared content)."""
+    """Collects a page's lines as (text, what is known of it)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self._open = [Element("", -1, False)]
+        self._open = [Element("", -1, UNKNOWN)]
         self._count: Counter[str] = Counter()
         # Texts and ends of lines (None), each with the element around it.
         self._parts: list[tuple[str | None, Element]] = []
@@ -105,18 +115,18 @@ class PageLines(HTMLParser):
             out.append(k not in stay or (around >= 0 and out[around]))
         return out
 
-    def _read_lines(self) -> list[tuple[str, bool]]:
-        out, lines, texts, content = self._left_out(), [], [], False
+    def _read_lines(self) -> list[tuple[str, int]]:
+        out, lines, texts, content = self._left_out(), [], [], UNKNOWN
         for text, element in [*self._parts, (None, self._open[0])]:
             if element.ignored >= 0 and out[element.ignored]:
                 continue
             if text is not None:
                 texts.append(text)
-                content = content or element.content
+                content = max(content, element.content)
                 continue
             if line := " ".join("".join(texts).split()):
                 lines.append((line, content))
-            texts, content = [], False
+            texts, content = [], UNKNOWN
         return lines
 
     def _close_from(self, place: int) -> None:
@@ -159,7 +169,9 @@ class PageLines(HTMLParser):
             ignored = len(self._around) - 1
         elif tag in ("article", "main"):
             self._articles.append(ignored)
-            content = True
+            content = max(content, DECLARED)
+        elif content and tag in CONTENT:
+            content = KNOWN
         self._open.append(Element(tag, ignored, content))
         self._count[tag] += 1
 
@@ -218,12 +230,15 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: list[tuple[str, bool]], neighbour: list[tuple[str, bool]]) -> str:
-    """Text of a page's own lines, or of its declared content if it has any."""
-    if any(content for _, content in page):
+def main_text(page: list[tuple[str, int]], neighbour: list[tuple[str, int]]) -> str:
+    """Text of a page's own lines, or of its article if it has any. An article
+    without any line known to be content stays whole."""
+    kinds = {content for _, content in page}
+    if kinds - {UNKNOWN} and not {DECLARED, KNOWN} <= kinds:
         return " ".join(line for line, content in page if content)
     shared = shared_lines([line for line, _ in page], [line for line, _ in neighbour])
-    return " ".join(line for place, (line, _) in enumerate(page) if place not in shared)
+    least = DECLARED if KNOWN in kinds else UNKNOWN
+    return " ".join(line for place, (line, content) in enumerate(page) if content == KNOWN or (content >= least and place not in shared))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -236,26 +251,40 @@ def main_texts(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html")
     host = F.regexp_replace(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)), r"^www\.", "")
     path = F.regexp_extract("url", r"^[A-Za-z]+://[^/?#]+([^?#]*)", 1)
-    placed = rows.withColumn("host", host).withColumn("path", path)
-    ordered = placed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    asked = F.regexp_extract("url", r"^[^?#]*(\?[^#]*)", 1)
+    placed = rows.withColumn("host", host).withColumn("path", path).withColumn("asked", asked)
+    order = ["host", "path", "asked", "page_id"]
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def read() -> Iterator[tuple]:
             for batch in batches:
-                for row in zip(*(batch[name] for name in ("page_id", "url", "host", "path", "html"))):
-                    page_id, url, host, path, html = (value.as_py() for value in row)
-                    yield page_id, url, host, path or "", PageLines(html or "").lines
+                for row in zip(*(batch[name] for name in ("page_id", "url", "host", "path", "html", "asked"))):
+                    page_id, url, host, path, html, asked = (value.as_py() for value in row)
+                    yield page_id, url, host, path or "", PageLines(html or "").lines, asked
 
-        def neighbour(page: tuple, others: list[tuple | None]) -> list[tuple[str, bool]]:
-            near = [other for other in others if other and page[2] and other[2] == page[2]]
+        def neighbour(page: tuple, others: list[tuple | None]) -> list[tuple[str, int]]:
+            near = [other for other in others if other and page[2] and other[2] == page[2] and other[4] != page[4]]
             return max(near, key=lambda other: len(commonprefix([page[3], other[3]])))[4] if near else []
 
         def texts() -> Iterator[tuple]:
-            before, page = None, None
-            for after in _with_end(read()):
-                if page:
-                    yield page[0], page[1], main_text(page[4], neighbour(page, [before, after]))
-                before, page = page, after
+            # Pages next to each other that are copies or versions of one page.
+            before, alike, held = None, [], 0
+            for page in _with_end(read()):
+                last = alike[-1] if alike else None
+                if last and page and page[2] and page[2] == last[2]:
+                    if page[4] == last[4]:
+                        alike.append((*page[:4], last[4], page[5]))
+                        continue
+                    if (page[3], page[5]) == (last[3], last[5]):
+                        held += sum(len(line) for line, _ in page[4])
+                        if held > MOST_HELD:
+                            yield from ((p[0], p[1], main_text(p[4], neighbour(p, [before]))) for p in alike)
+                            alike, held = [], 0
+                        alike.append(page)
+                        continue
+                yield from ((p[0], p[1], main_text(p[4], neighbour(p, [before, page]))) for p in alike)
+                before, alike, held = last, [page], 0
 
         yield from _batches(texts())
 
