@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_DOCUMENT = 0
+#: Has an id of its own, the one after the vocabulary's, also within a text.
+SPECIAL = "<|endoftext|>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,11 +44,12 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataF
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        special = {SPECIAL: max(ranks.values()) + 1}
+        encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special={SPECIAL}), END_OF_DOCUMENT], dtype="<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     rows.append(row)
