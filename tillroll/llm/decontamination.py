@@ -7,15 +7,18 @@ words with up to three. Each hit is then checked: document and test item are
 laid over one another at that place, and a window of 13 words counts as leaked
 if at least four fifths of its words agree.
 
-Test items are shorter than a window when they have fewer than 13 words; they
-must agree as a whole. Items under five words, null and empty ones included,
+Test items are shorter than a window when they have fewer than 13 words; four
+fifths of the whole item must agree then, and masks of their own hit every such
+match. Items under five words, null and empty ones included,
 are too common to prove a leak and are left out. Null and empty documents
 have no matches.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,21 @@ from tillroll.llm.words import mix, word_codes
 
 #: Word positions that each mask looks at.
 MASKS = ((0, 1, 7, 8, 9, 10), (0, 1, 2, 4, 5, 9), (0, 1, 3, 6, 7, 8), (0, 3, 6, 8, 9, 10))
-SPAN = 11
 WINDOW = 13
 AGREEMENT = 0.8
 SHORTEST_ITEM = 5
 FILTER_BITS = 22
 
 
+def short_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks for a whole item of ``size`` words, below a window. The words are
+    dealt to a few parts, and each mask leaves out as many parts as words may
+    differ, so one of them ignores all words that do."""
+    changed = size - math.ceil(AGREEMENT * size)
+    parts = np.array_split(np.arange(size), 2 * changed + 1)
+    return [tuple(np.concatenate(kept).tolist()) for kept in combinations(parts, changed + 1)]
+
+
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """A hash of the masked words at each place where the mask fits."""
     places = max(len(words) - mask[-1], 0)
@@ -48,12 +59,11 @@ class TestItems:
         words = [word_codes(text)[0] for text in texts]
         kept = [k for k, w in enumerate(words) if len(w) >= SHORTEST_ITEM]
         self.ids, self.words = [ids[k] for k in kept], [words[k] for k in kept]
-        # An item too short for a mask is looked up as a whole.
-        short = sorted({len(w) for w in self.words if len(w) < SPAN})
-        self.masks = [*MASKS, *(tuple(range(n)) for n in short)]
+        short = {n: short_masks(n) for n in sorted({len(w) for w in self.words if len(w) < WINDOW})}
+        self.masks = list(dict.fromkeys([*MASKS, *(mask for masks in short.values() for mask in masks)]))
         seeds, items, places = [], [], []
         for item, w in enumerate(self.words):
-            for mask in MASKS if len(w) >= SPAN else [tuple(range(len(w)))]:
+            for mask in short.get(len(w), MASKS):
                 found = _seeds(w, mask)
                 seeds.append(found)
                 items.append(np.full(len(found), item))
