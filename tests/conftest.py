@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("shoppers", "purchases", "shopper_feed", "purchase_feed")
+TABLES = ("shoppers", "purchases", "shopper_feed", "purchase_feed", "shopper_exports")
 
 
 @pytest.fixture(scope="session")

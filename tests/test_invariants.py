@@ -116,14 +116,6 @@ def test_approx_active_customers_in_dense_groups(spark):
         assert abs(est[state] - n) <= 0.05 * n
 
 
-def test_adding_rollups_of_two_halves_gives_the_whole(inputs, rollup_rows):
-    customers, sales = inputs
-    first = sales.where(F.col("epoch_s") % 2 == 0)
-    second = sales.where(F.col("epoch_s") % 2 != 0)
-    merged = aggregate.add_rollups(jobs.rollup(customers, first), jobs.rollup(customers, second))
-    assert sorted(rows(merged), key=str) == sorted(rollup_rows, key=str)
-
-
 @pytest.mark.parametrize("layout", ["legacy", "aligned"])
 def test_rendered_lines_parse_back_to_the_rollup(inputs, rollup_rows, layout):
     from tillroll.operators.report import render_lines

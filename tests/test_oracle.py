@@ -60,6 +60,13 @@ ORACLES = {
     "streaming_hourly_sales_watermarked": "on_time_hourly_sales",
     "late_sales_by_state_day": "late_sales_by_state_day",
     "report_diff": "report_diff",
+    "cumulative_state_sales": "cumulative_state_sales",
+    "top_customers_by_state_year": "top_customers_by_state_year",
+    "buying_spells": "buying_spells",
+    "customer_state_changes": "customer_state_changes",
+    "sales_by_state_then_and_now": "sales_by_state_then_and_now",
+    "rollup_restated_by_export": "rollup_restated_by_export",
+    "streaming_first_deliveries": "first_deliveries",
 }
 
 SLOW = {"incremental_rollup_merge"}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows
 from tillroll.operators import lookup
 from tillroll.plans import jobs
+from tillroll.sources import snapshots
 from tillroll.sources.lines import customer_line_rejects, valid_customer_lines
 from tillroll.sources.snapshots import MergedTable
 from tillroll.sources.tables import read_table
@@ -94,6 +95,48 @@ def test_backfill_equals_rollup_and_resumes(spark, odd, tmp_path):
     assert len(table.log()) == merged
 
 
+def test_sales_that_land_later_with_the_last_merged_instant_are_added(spark, tmp_path):
+    customers = spark.createDataFrame([("1", "x CA"), ("2", "x NY")], "customer_id string, address string")
+    landed = [(0, "1", 5, "2016-01-02 00:00:00"), (0, "1", 1, "2016-01-01 00:00:00")]
+    later = [(0, "1", 7, "2016-01-02 00:00:00"), (0, "2", 0, "2016-01-02 00:00:00")]
+    last = [(0, "2", 4, "2016-01-02 00:00:00"), (0, "2", 9, "2016-01-02 00:00:01")]
+    root, seen = str(tmp_path / "rollup"), []
+    for more in (landed, later, last, []):
+        seen += more
+        sales = spark.createDataFrame(seen, "epoch_s bigint, customer_id string, amount int, received_at string")
+        sales = sales.withColumn("received_at", F.col("received_at").cast("timestamp"))
+        table = jobs.backfill_rollup(spark, customers, sales, root)
+        expected = jobs.rollup(customers, sales.drop("received_at"))
+        assert sorted(rows(table.read()), key=str) == sorted(rows(expected), key=str)
+
+
+@pytest.mark.parametrize("step", ["_write", "_append", "create", "rename"])
+def test_a_writer_that_dies_at_any_step_blocks_nobody(spark, tmp_path, monkeypatch, step):
+    schema = spark.createDataFrame([], "k string, n bigint").schema
+    batch = spark.createDataFrame([("a", 5)], schema)
+
+    def table():
+        return MergedTable(spark, str(tmp_path / "t"), schema, ["k"], {"n": "sum"})
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    assert table().commit(batch, "zero")
+    with monkeypatch.context() as patched:
+        if step in ("_write", "_append"):
+            patched.setattr(MergedTable, step, die)
+        else:
+            # Stops before or after the log entry is written under its draft name.
+            patched.setattr(snapshots, "create_complete", die)
+            if step == "rename":
+                (tmp_path / "t" / "commits" / ".0000000002.draft").write_text("{")
+        with pytest.raises(KeyboardInterrupt):
+            table().commit(batch, "one")
+    assert rows(table().read()) == [("a", 5)]
+    assert table().commit(batch, "one") and table().commit(batch, "two")
+    assert rows(table().read()) == [("a", 15)]
+
+
 # Made-up customer files for the test; some lines are deliberately malformed.
 FILES = {
     "landing/a.txt": ["1#Ann#1 Elm St CA", "2#Bo#2 Elm St ny", "3#Cy", "4#Di#X"],
@@ -129,21 +172,6 @@ def test_upsert_customer_files_merges_every_file(spark, tmp_path):
     assert sorted(rows(table.read())) == sorted(rows(lookup.customer_state_lookup(valid_customer_lines(lines))))
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_merge_greatest_states_with_either_plan(spark, threshold):
-    current = spark.createDataFrame([("1", "CA"), ("2", "NY"), ("3", "ca")], "customer_id string, state string")
-    updates = spark.createDataFrame(
-        [("1", "AZ"), ("2", "WA"), ("2", "NV"), ("4", "TX"), ("4", "TX")], "customer_id string, state string"
-    )
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    try:
-        merged = sorted(rows(lookup.merge_greatest_states(current, updates)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert merged == [("1", "CA"), ("2", "WA"), ("3", "ca"), ("4", "TX")]
-
-
 def test_customer_file_merge_resumes_after_a_stop(spark, tmp_path):
     lines = feed(spark)
     root = str(tmp_path / "lookup")

@@ -3,7 +3,6 @@
 from tillroll.operators.aggregate import (
     GRAINS,
     ROLLUP_COLUMNS,
-    add_rollups,
     approx_active_customers,
     customer_hour_sales,
     grain_totals,
@@ -40,7 +39,6 @@ __all__ = [
     "active_customer_states",
     "active_customers",
     "add_calendar",
-    "add_rollups",
     "approx_active_customers",
     "attach_state",
     "conflicting_customer_states",

@@ -96,18 +96,18 @@ def sales_by_grain(state_hours: DataFrame, grain: str) -> DataFrame:
     return state_hours.groupBy(*keys).agg(F.sum("sales").alias("sales"))
 
 
-def _as_rollup_rows(df: DataFrame, grain: str | Column) -> DataFrame:
+def _as_rollup_rows(df: DataFrame, grain: str | Column, measures: tuple[str, ...] = ("sales",)) -> DataFrame:
     g = F.lit(grain) if isinstance(grain, str) else grain
     cols = [g.alias("grain"), F.col("state")]
     for part in CALENDAR_PARTS:
         cols.append(F.col(part) if part in df.columns else F.lit(None).cast("int").alias(part))
-    cols.append(F.col("sales"))
-    return df.select(*cols)
+    return df.select(*cols, *measures)
 
 
-def sales_rollup(state_hours: DataFrame) -> DataFrame:
+def sales_rollup(state_hours: DataFrame, measures: tuple[str, ...] = ("sales",)) -> DataFrame:
     """All five grains in one table, ``grain, state, year, month, day, hour,
-    sales``, with the calendar parts outside a grain null.
+    sales``, with the calendar parts outside a grain null. ``measures`` names
+    the columns that are summed.
 
     One aggregation over grouping sets; ``grouping_id`` over (state, year,
     month, day, hour) is 0, 1, 3, 7 and 15 for hour, day, month, year and
@@ -115,7 +115,7 @@ def sales_rollup(state_hours: DataFrame) -> DataFrame:
     """
     sets = [["state", *GRAIN_PARTS[g]] for g in GRAINS]
     totals = state_hours.groupingSets(sets, "state", *CALENDAR_PARTS).agg(
-        F.sum("sales").alias("sales"), F.grouping_id().alias("_gid")
+        *[F.sum(m).alias(m) for m in measures], F.grouping_id().alias("_gid")
     )
     gid = F.col("_gid")
     grain = (
@@ -125,7 +125,7 @@ def sales_rollup(state_hours: DataFrame) -> DataFrame:
         .when(gid == 7, "year")
         .when(gid == 15, "state")
     )
-    return _as_rollup_rows(totals, grain)
+    return _as_rollup_rows(totals, grain, measures)
 
 
 def union_of_grains(state_hours: DataFrame) -> DataFrame:
@@ -157,14 +157,6 @@ def overflow_rows(rollup: DataFrame) -> DataFrame:
     return rollup.where(outside).withColumn("wrapped", wrap_int32("sales"))
 
 
-def add_rollups(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch rollup into a stored one: totals of shared groups add
-    up, new groups are created, untouched groups keep their values."""
-    keys = list(ROLLUP_COLUMNS[:-1])
-    both = current.select(*ROLLUP_COLUMNS).unionByName(batch.select(*ROLLUP_COLUMNS))
-    return both.groupBy(*keys).agg(F.sum("sales").cast("bigint").alias("sales"))
-
-
 def approx_active_customers(
     sales: DataFrame, lookup: DataFrame, error: float = 0.01, tz: str | Column = "UTC"
 ) -> DataFrame:
@@ -190,6 +182,36 @@ def approx_active_customers(
     return monthly.groupBy("state", "year", "month").agg(F.greatest(estimate, F.lit(1.0)).alias("active_customers"))
 
 
+#: Binary logarithm of a buyers sketch's size: a standard error of 0.8%, in at
+#: most 16 KB per group.
+SKETCH_BITS = 14
+
+
+def monthly_buyers(sales: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``state, year, month, buyers``: a sketch of the distinct customers who
+    bought, per state and UTC month. Each task sends one row per customer and
+    month, or one sketch per group if the lookup can be broadcast."""
+    rows = sales.select("customer_id", *calendar_columns("epoch_s")[:2])
+    broadcast = fits_broadcast(lookup)
+    placed = attach_state(rows if broadcast else rows.distinct(), lookup, broadcast=broadcast)
+    return placed.groupBy("state", "year", "month").agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
+
+
+def buyers_of_last_months(monthly: DataFrame, months: int = 12) -> DataFrame:
+    """``state, year, month, buyers``: the estimated number of distinct buyers
+    in each month of ``monthly`` (see ``monthly_buyers``) and the ``months - 1``
+    calendar months before it."""
+    month_no = F.col("year") * F.lit(12) + F.col("month") - F.lit(1)
+    later = monthly.select("state", month_no.alias("month_no"), "buyers", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("later"))
+    united = (
+        later.groupBy("state", (F.col("month_no") + F.col("later")).alias("month_no"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("buyers"), F.min("later").alias("later"))
+        .where(F.col("later") == 0)
+    )
+    year = F.floor(F.col("month_no") / F.lit(12)).cast("int")
+    return united.select("state", year.alias("year"), (F.pmod("month_no", F.lit(12)) + F.lit(1)).cast("int").alias("month"), "buyers")
+
+
 def late_sales_by_state_day(
     sales: DataFrame, lookup: DataFrame, close_after_s: int = 48 * 3600
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.guards import require
 from tillroll.functions.states import has_state, is_standard_state, state_of
-from tillroll.operators.enrich import fits_broadcast
 
 
 def customer_states(customers: DataFrame) -> DataFrame:
@@ -90,21 +89,3 @@ def nonstandard_state_customers(customers: DataFrame) -> DataFrame:
     records = customers.select("customer_id", "address", state_of("address").alias("state"))
     return records.where(~is_standard_state("state"))
 
-
-def merge_greatest_states(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """A stored one-state-per-id lookup after new ``customer_id, state``
-    rows: each id keeps the greatest state it has been seen with, so the
-    order of updates does not matter.
-
-    Only ids in ``updates`` can change. When those ids fit the broadcast
-    threshold, untouched rows pass through a broadcast anti-join and only
-    the touched ids are re-aggregated, so the stored table is never
-    shuffled; otherwise both are aggregated together.
-    """
-    delta = updates.groupBy("customer_id").agg(F.max("state").alias("state"))
-    if fits_broadcast(updates.select("customer_id")):
-        ids = F.broadcast(delta.select("customer_id"))
-        kept = current.join(ids, "customer_id", "left_anti")
-        touched = current.join(ids, "customer_id", "left_semi").unionByName(delta)
-        return kept.unionByName(touched.groupBy("customer_id").agg(F.max("state").alias("state")))
-    return current.unionByName(delta).groupBy("customer_id").agg(F.max("state").alias("state"))

@@ -4,7 +4,8 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame. The
 tables are ``shoppers`` (customer records: ``customer_id``, ``address``, ...),
 ``purchases`` (``epoch_s``, ``customer_id``, ``amount``, ``received_at``),
 ``shopper_feed`` and ``purchase_feed`` (raw landed lines: ``source_file``,
-``line_no``, ``value``). Queries that write (reports, stored tables,
+``line_no``, ``value``) and ``shopper_exports`` (raw lines of whole exports of
+the customer file, with their ``export_date``). Queries that write (reports, stored tables,
 streams) write to fresh folders under the session's shared checkpoint
 folder, and return what they wrote.
 """
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import executor_zone
-from tillroll.operators import aggregate, enrich, lookup, quality
+from tillroll.operators import aggregate, buying, enrich, exports, lookup, quality
 from tillroll.operators.report import render_lines, report_differences, write_report
 from tillroll.plans import jobs
+from tillroll.plans.restated import RestatedRollup, restate_by_exports
 from tillroll.sources import lines as text
 from tillroll.sources.report_io import publish, read_report_lines, report_rows
 from tillroll.sources.storage import new_output_path
 from tillroll.sources.tables import read_table
+from tillroll.streaming.deliveries import LINE_SCHEMA as DELIVERY_SCHEMA, start_first_deliveries
 from tillroll.streaming.hourly import hourly_table, start_hourly_sales
 from tillroll.streaming.intake import start_sale_line_intake
 from tillroll.streaming.rollup import rollup_table, start_rollup_stream
@@ -183,6 +186,54 @@ def attach_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cumulative_state_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales per state with their running total and the same month a
+    year earlier."""
+    return buying.running_state_sales(sales_by_month(spark, tables_dir))
+
+
+def top_customers_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest sales per state and UTC year."""
+    return buying.top_customers(_purchases(spark, tables_dir), lookup.customer_state_lookup(_shoppers(spark, tables_dir)))
+
+
+def buying_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's spells of buying, which end after 30 days without a
+    sale."""
+    return buying.buying_spells(_purchases(spark, tables_dir))
+
+
+def refund_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refund with the sale of the 90 days before that it takes back."""
+    return buying.refund_matches(_purchases(spark, tables_dir))
+
+
+# Customer exports ----------------------------------------------------------------
+
+
+def _export_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.export_states(read_table(spark, tables_dir, "shopper_exports"))
+
+
+def customer_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose state differs from that in the export before."""
+    return exports.state_changes(_export_states(spark, tables_dir))
+
+
+def sales_by_state_then_and_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per year, the buyers' state at the time and their present one."""
+    sales = text.valid_sale_lines(_purchase_feed(spark, tables_dir))
+    return exports.sales_then_and_now(sales, _export_states(spark, tables_dir))
+
+
+def rollup_restated_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the rollup and carry sales to their customers' new states with
+    each export of the customer file."""
+    root = new_output_path(spark, "restated_rollup")
+    RestatedRollup(spark, root).add_sales(text.valid_sale_lines(_purchase_feed(spark, tables_dir)), "purchase_feed")
+    return restate_by_exports(spark, root, read_table(spark, tables_dir, "shopper_exports")).read()
+
+
 # Raw feeds ---------------------------------------------------------------------
 
 
@@ -349,6 +400,17 @@ def incremental_rollup_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def stored_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep sketches of each month's buyers in a stored table, batch by batch,
+    and estimate from it the distinct buyers of each month and the eleven
+    before it."""
+    purchases = read_table(spark, tables_dir, "purchases").select("epoch_s", "customer_id", "received_at")
+    table = jobs.backfill_buyers(
+        spark, _shoppers(spark, tables_dir), purchases, new_output_path(spark, "buyers_table"), period="quarter"
+    )
+    return aggregate.buyers_of_last_months(table.read(), 12).withColumnRenamed("buyers", "buyers_12_months")
+
+
 def customer_lookup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each landed customer file into a stored lookup."""
     table = jobs.upsert_customer_files(
@@ -391,3 +453,12 @@ def streaming_hourly_sales_watermarked(spark: SparkSession, tables_dir: str) ->
     totals.awaitTermination()
     late.awaitTermination()
     return hourly_table(spark, root)
+
+
+def streaming_first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass every landed sale on once, however often its file is sent again;
+    returns the passed lines once everything available has been consumed."""
+    root = new_output_path(spark, "first_deliveries")
+    for query in start_first_deliveries(_stream(spark, tables_dir, "purchase_feed"), root):
+        query.awaitTermination()
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{root}/sales")

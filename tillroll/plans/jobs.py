@@ -9,6 +9,7 @@ session's configuration.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tillroll.functions.calendar import has_calendar, wall_clock
 from tillroll.functions.render import LAYOUTS
 from tillroll.operators.aggregate import (
+    monthly_buyers,
     sales_rollup,
     state_hour_sales,
     wrapped_rollup,
@@ -272,8 +274,38 @@ def receipt_periods(sales: DataFrame, period: str = "month") -> list[tuple[str,
     return sorted(periods, key=lambda p: p[1])
 
 
-#: Batch ids of a backfill: this and the last instant merged, in microseconds.
-RECEIVED_UNTIL = "received until "
+#: Batch ids of a backfill, each followed by an instant in microseconds: all
+#: sales received up to it, or those received at it.
+RECEIVED_UNTIL, RECEIVED_AT = "received until ", "received at "
+
+
+def merged_until(table: MergedTable) -> tuple[int | None, list[str]]:
+    """The last instant whose sales a backfill has merged, and the batches
+    that hold the sales of that instant alone."""
+    instants: dict[int, list[str]] = {}
+    for batch_id in table.batches():
+        for prefix in (RECEIVED_UNTIL, RECEIVED_AT):
+            if batch_id.startswith(prefix):
+                alone = instants.setdefault(int(batch_id.removeprefix(prefix).split()[0]), [])
+                alone += [batch_id] if prefix == RECEIVED_AT else []
+    last = max(instants, default=None)
+    return last, instants.get(last, [])
+
+
+def receipt_batches(sales: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
+    """``sales`` (with ``received_at``) in batches of one receipt period each,
+    in order, with their ids. The newest instant comes last, as a batch of its
+    own, since more sales may still land with it. Each batch is a
+    ``received_at`` range, which the Parquet scan prunes by row-group
+    statistics."""
+    received = F.col("received_at")
+    newest = sales.agg(F.max(F.unix_micros(received))).first()[0]
+    for _, start, end in receipt_periods(sales, period):
+        until = min(int(end.timestamp()) * 1_000_000, newest) - 1
+        batch = sales.where((received >= F.lit(start)) & (received <= F.timestamp_micros(F.lit(until))))
+        yield f"{RECEIVED_UNTIL}{until}", batch
+    if newest is not None:
+        yield f"{RECEIVED_AT}{newest}", sales.where(received == F.timestamp_micros(F.lit(newest)))
 
 
 def backfill_rollup(
@@ -286,22 +318,62 @@ def backfill_rollup(
 ) -> MergedTable:
     """Replay ``sales`` (with ``received_at``) into the stored rollup at
     ``table_root`` one receipt period at a time, in order, as the batches
-    would have landed. Each batch is a ``received_at`` range, which the
-    Parquet scan prunes by row-group statistics. The table records how far it
-    has merged, and the next run goes on with the sales received after that
-    instant, also within a period. The lookup is checkpointed once and shared
-    by all batches."""
+    would have landed. The table records how far it has merged, and the next
+    run goes on from there, also within a period. Sales that have landed since
+    with the very instant merged last are found by comparing that instant's
+    totals with the stored ones. The lookup is checkpointed once and shared by
+    all batches."""
     table = rollup_table(spark, table_root)
     lookup = customer_state_lookup(customers).checkpoint(eager=True)
-    received = F.col("received_at")
-    merged = [int(batch_id.removeprefix(RECEIVED_UNTIL)) for _, kind, _, batch_id in table.log() if kind == "d"]
-    if merged:
-        sales = sales.where(received > F.timestamp_micros(F.lit(max(merged))))
-    newest = sales.agg(F.max(F.unix_micros(received))).first()[0]
-    for _, start, end in receipt_periods(sales, period):
-        until = min(int(end.timestamp()) * 1_000_000 - 1, newest)
-        batch = sales.where((received >= F.lit(start)) & (received <= F.timestamp_micros(F.lit(until))))
-        merge_sales_batch(table, batch.select("epoch_s", "customer_id", "amount"), lookup, f"{RECEIVED_UNTIL}{until}", tz)
+    last, alone = merged_until(table)
+    if last is not None:
+        received, instant = F.col("received_at"), F.timestamp_micros(F.lit(last))
+        if alone:
+            again = sales.where(received == instant).select("epoch_s", "customer_id", "amount")
+            totals = sales_rollup(state_hour_sales(again, lookup, tz))
+            more = _unmerged_totals(totals, table.read_batches(alone)).checkpoint()
+            if not more.isEmpty():
+                table.commit(more, f"{alone[0]} {len(alone)}")
+        sales = sales.where(received > instant)
+    for batch_id, batch in receipt_batches(sales, period):
+        merge_sales_batch(table, batch.select("epoch_s", "customer_id", "amount"), lookup, batch_id, tz)
+    return table
+
+
+def _unmerged_totals(totals: DataFrame, merged: DataFrame) -> DataFrame:
+    """What is missing in ``merged`` to equal ``totals``, both rollups; a
+    group that is missing altogether counts even with a total of zero."""
+    keys = ["grain", "state", "year", "month", "day", "hour"]
+    both = totals.select(*keys, "sales").union(merged.select(*keys, -F.col("sales")))
+    differences = both.groupBy(*keys).agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("found"))
+    return differences.where((F.col("sales") != 0) | (F.col("found") == 1)).drop("found")
+
+
+def buyers_table(spark: SparkSession, root: str) -> MergedTable:
+    """The stored buyers at ``root``: a sketch of the distinct customer ids
+    per state and UTC month. Sketches of any groups can be united, so the
+    table answers for any set of months without the sales."""
+    schema = spark.createDataFrame([], "state string, year int, month int, buyers binary").schema
+    return MergedTable(spark, root, schema, ["state", "year", "month"], {"buyers": "sketch"})
+
+
+def backfill_buyers(
+    spark: SparkSession, customers: DataFrame, sales: DataFrame, table_root: str, period: str = "month"
+) -> MergedTable:
+    """Replay ``sales`` (with ``received_at``) into the stored buyers, like
+    ``backfill_rollup``. A sketch doesn't change when it takes in a customer
+    again, so the instant merged last is simply read once more."""
+    table = buyers_table(spark, table_root)
+    lookup = customer_state_lookup(customers).checkpoint(eager=True)
+    last, alone = merged_until(table)
+    if last is not None:
+        received, instant = F.col("received_at"), F.timestamp_micros(F.lit(last))
+        if alone:
+            table.commit(monthly_buyers(sales.where(received == instant), lookup), f"{alone[0]} {len(alone)}")
+        sales = sales.where(received > instant)
+    for batch_id, batch in receipt_batches(sales, period):
+        if not table.contains(batch_id):
+            table.commit(monthly_buyers(batch, lookup), batch_id)
     return table
 
 

@@ -1,54 +1,51 @@
 """A stored keyed table updated by merging batches, exactly once per batch.
 
-Without a transactional table format, a table whose merges are a per-key
-``sum`` or ``max`` is kept as immutable Parquet folders plus a commit log:
+Without a transactional table format, a table whose merges combine the rows of
+a key (a sum, a maximum or a union of sketches) is kept as immutable Parquet
+folders plus a commit log:
 
 * merging a batch writes only that batch's rows, combined per key, as a
-  *delta* folder, then creates one empty marker file
-  ``commits/d<seq>.<folder id>.<batch id in hex>``;
+  *delta* folder, then adds the log entry ``commits/<number>``, a small file
+  that names the folder and the batch;
 * every ``compact_every`` deltas, the current table is written as a new
-  *base* folder with marker ``commits/b<seq>.<folder id>.``;
+  *base* folder with a log entry of its own;
 * readers take the newest base and the deltas after it and combine them
   per key.
 
 So a merge writes the size of its batch, not of the table, and a merge that
-stops part-way leaves only an unreferenced folder, so the table stays as it
-was. The log is read with one folder listing, without a Spark job. Old
-folders are kept.
-
-Several writers may merge at once. Whoever creates the file
-``commits/claim<seq>`` owns that number, and only the number after the end of
-the log may be claimed. A writer that loses reads the log again, stops if its
-batch is there by now, and otherwise takes the next number: no batch is ever
-merged twice.
+stops part-way, at whatever step, leaves only files that nothing refers to:
+the table stays as it was and the next merge goes on. Old folders are kept.
+
+Several writers may merge at once. A log entry is written in full under
+another name and moved to the number after the end of the log, which the file
+system refuses if that number is taken. A writer that loses reads the log
+again, stops if its batch is there by now, and otherwise takes the next number:
+no batch is ever merged twice.
 """
 
 from __future__ import annotations
 
-import re
-import time
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sources.storage import create_marker, list_names
+from tillroll.sources.storage import create_complete, list_names, read_text
 
-# Name of a commit marker: kind (d = delta, b = base), sequence number,
-# folder id, hex-encoded batch id (empty for a base).
-_MARKER = re.compile(r"([db])([0-9]{10})\.([0-9a-f]{32})\.((?:[0-9a-f]{2})*)")
-
-COMBINE = ("sum", "max")
-
-# Seconds to wait for a writer that has claimed a number to write its marker.
-CLAIM_WAIT = 60
+#: How the rows of one key are combined, per column.
+COMBINE = {
+    "sum": F.sum,
+    "max": F.max,
+    "sketch": lambda column: F.hll_union_agg(column, F.lit(False)),
+}
 
 
 class MergedTable:
     """A table at ``root`` with the given schema, unique on ``keys``; each
-    other column is combined per key with ``combine[column]`` (``"sum"`` or
-    ``"max"``)."""
+    other column is combined per key with ``combine[column]``, a name in
+    ``COMBINE``."""
 
     def __init__(
         self,
@@ -62,7 +59,7 @@ class MergedTable:
         if set(keys) | set(combine) != set(schema.fieldNames()) or set(keys) & set(combine):
             raise ValueError("every column must be a key or have a combine function, not both")
         if any(how not in COMBINE for how in combine.values()):
-            raise ValueError(f"combine functions must be among {COMBINE}")
+            raise ValueError(f"combine functions must be among {tuple(COMBINE)}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -70,16 +67,17 @@ class MergedTable:
         self.combine = dict(combine)
         self.compact_every = compact_every
         self.log_path = f"{self.root}/commits"
+        # Entries never change, so each is read once.
+        self._entries: dict[str, tuple[int, str, str, str]] = {}
 
     def log(self) -> list[tuple[int, str, str, str]]:
-        """``(seq, kind, folder id, batch_id)`` of every commit, oldest first."""
-        entries = []
+        """``(seq, kind, folder id, batch_id)`` of every commit, oldest first;
+        the kind is ``d`` (a delta) or ``b`` (a base, which has no batch)."""
         for name in list_names(self.spark, self.log_path):
-            match = _MARKER.fullmatch(name)
-            if match:
-                kind, seq, folder, batch_hex = match.groups()
-                entries.append((int(seq), kind, folder, bytes.fromhex(batch_hex).decode("utf-8")))
-        return sorted(entries)
+            if name.isdigit() and name not in self._entries:
+                entry = json.loads(read_text(self.spark, f"{self.log_path}/{name}"))
+                self._entries[name] = (int(name), entry["kind"], entry["folder"], entry["batch"])
+        return sorted(self._entries.values())
 
     def _folder(self, folder: str) -> str:
         return f"{self.root}/data/{folder}"
@@ -94,10 +92,7 @@ class MergedTable:
         return log[bases[-1] :] if bases else log
 
     def _combined(self, df: DataFrame) -> DataFrame:
-        aggs = [
-            (F.sum(c) if how == "sum" else F.max(c)).cast(self.schema[c].dataType).alias(c)
-            for c, how in self.combine.items()
-        ]
+        aggs = [COMBINE[how](c).cast(self.schema[c].dataType).alias(c) for c, how in self.combine.items()]
         return df.groupBy(*self.keys).agg(*aggs).select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
@@ -112,6 +107,17 @@ class MergedTable:
         df = self.spark.read.schema(self.schema).parquet(*folders)
         return df if len(folders) == 1 else self._combined(df)
 
+    def batches(self) -> list[str]:
+        """Ids of the merged batches, in the order of their merges."""
+        return [batch_id for _, kind, _, batch_id in self.log() if kind == "d"]
+
+    def read_batches(self, batch_ids: list[str]) -> DataFrame:
+        """What the given merged batches alone add up to, one row per key."""
+        folders = [self._folder(folder) for _, kind, folder, b in self.log() if kind == "d" and b in batch_ids]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self._combined(self.spark.read.schema(self.schema).parquet(*folders))
+
     def _write(self, df: DataFrame) -> str:
         """Write rows as a data folder that no marker names yet."""
         folder = uuid.uuid4().hex
@@ -120,11 +126,10 @@ class MergedTable:
 
     def _append(self, log, kind: str, folder: str, batch_id: str = "") -> bool:
         """Make ``folder`` the commit after ``log``; False when another
-        writer has claimed that place."""
+        writer has taken that place."""
         seq = (log[-1][0] if log else 0) + 1
-        if not create_marker(self.spark, f"{self.log_path}/claim{seq:010d}"):
-            return False
-        return create_marker(self.spark, f"{self.log_path}/{kind}{seq:010d}.{folder}.{batch_id.encode('utf-8').hex()}")
+        entry = json.dumps({"kind": kind, "folder": folder, "batch": batch_id})
+        return create_complete(self.spark, f"{self.log_path}/{seq:010d}", entry)
 
     def commit(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` (rows of the table's schema, keys may repeat) as
@@ -134,21 +139,12 @@ class MergedTable:
         if self.contains(batch_id):
             return False
         folder = self._write(self._combined(batch))
-        seen, since = None, time.monotonic()
         while True:
             log = self.log()
             if any(kind == "d" and b == batch_id for _, kind, _, b in log):
                 return False
             if self._append(log, "d", folder, batch_id):
                 break
-            if len(log) != seen:
-                seen, since = len(log), time.monotonic()
-            elif time.monotonic() - since > CLAIM_WAIT:
-                raise RuntimeError(
-                    f"a writer of {self.root} claimed the commit after number {log[-1][0] if log else 0} and stopped;"
-                    " if none is running, delete that claim file"
-                )
-            time.sleep(0.1)
         if len(self._live(log)) + 1 > self.compact_every:
             self.compact()
         return True

@@ -71,14 +71,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Create the empty file ``path``; False when it exists. Of several
-    writers that try at once, the file system lets one succeed."""
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p.getParent())
+def create_complete(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` holding ``text``; False when it exists. The
+    file is written under another name and then moved, so nobody ever sees it
+    without its content, and of several writers that try at once, the file
+    system lets one succeed."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, path)
+    fs.mkdirs(target.getParent())
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
     try:
-        return bool(fs.createNewFile(p))
+        files.rename(fs.makeQualified(draft), fs.makeQualified(target), no_options)
     except Py4JJavaError as error:
+        fs.delete(draft, False)
         if "AlreadyExists" in error.java_exception.getClass().getName():
             return False
         raise
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
