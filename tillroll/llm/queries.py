@@ -13,7 +13,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, html_text, near_duplicates, packing, pseudonyms, quality, repeated_passages, toxicity, warc
+from tillroll.llm import (
+    alignment,
+    decontamination,
+    fingerprints,
+    html_text,
+    near_duplicates,
+    packing,
+    phrases,
+    pseudonyms,
+    quality,
+    repeated_passages,
+    toxicity,
+    warc,
+)
 from tillroll.sources.storage import new_output_path
 from tillroll.sources.tables import read_table
 
@@ -84,3 +97,24 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of each document repeats passages of documents before it, and
     a checksum of the rest."""
     return repeated_passages.repeat_digests(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most firmly."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how near it is to those of an
+    edited text and of the next document."""
+    return fingerprints.edited_fingerprints(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the two vocabularies line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.vocabulary_alignment(
+        read_table(spark, tables_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )

@@ -30,6 +30,13 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(27))
 
 
+def span_codes(block: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A code for the bytes of each span of a block of at most ``BLOCK``
+    bytes; equal bytes have equal codes wherever they stand."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((block + np.uint64(1)) * _UP[: len(block)], dtype=np.uint64)))
+    return mix((total[end] - total[begin]) * _DOWN[begin])
+
+
 def word_codes(text: str | None) -> tuple[np.ndarray, np.ndarray, bytes]:
     """The code and the first byte of each word, and the text's lower-case
     bytes in which these offsets hold. Long texts are read block by block."""
@@ -44,8 +51,7 @@ def word_codes(text: str | None) -> tuple[np.ndarray, np.ndarray, bytes]:
         if at + size < len(data) and len(end) and end[-1] == size and begin[-1] > 0:
             # The last word may go on in the next block.
             size, begin, end = int(begin[-1]), begin[:-1], end[:-1]
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((block + np.uint64(1)) * _UP[: len(block)], dtype=np.uint64)))
-        codes.append(mix((total[end] - total[begin]) * _DOWN[begin]))
+        codes.append(span_codes(block, begin, end))
         starts.append(begin + at)
         at += size
     if not codes:
