@@ -64,8 +64,8 @@ def test_trie_counts_overlapping_phrases():
     trie = Trie(phrases)
     codes = np.array([7, 7, 7, 9, 9, 7, 3, 5, 9], dtype=np.uint64)
     total = trie.count(codes, np.array([0, 0, 0, 0, 0, 0, 0, 0, 1]))
-    counted = {tuple(w for w in path.tolist() if w): int(n) for path, n in zip(trie.path, total, strict=True) if n}
-    assert counted == {(5,): 1, (7,): 4, (9,): 3, (7, 7): 2, (7, 7, 7): 1, (7, 9): 1, (9, 7): 1, (9, 9): 1, (9, 9, 7): 1}
+    counted = {tuple(w for w in path.tolist() if w): int(n) for path, n in zip(trie.path, total[trie.states], strict=True) if n}
+    assert counted == {(7, 7): 2, (7, 7, 7): 1, (7, 9): 1, (9, 7): 1, (9, 9): 1, (9, 9, 7): 1}
 
 
 def test_no_documents(spark):

@@ -209,7 +209,6 @@ class Trie:
         size = len(self.words) + 1
         self.base, self.check = np.zeros(size, np.int32), np.zeros(size, np.int32)
         self.base[0] = 1
-        #: The words of each state's phrase.
         self.path = np.zeros((size, phrases.shape[1]), dtype=phrases.dtype)
         self.path[1:, 0] = self.words
         state, room = number[:, 0] + 1, _Room(size)
@@ -227,6 +226,9 @@ class Trie:
             self.path[places] = self.path[parent]
             self.path[places, level] = self.words[word]
             state = places[back.reshape(-1)].astype(np.int64)
+        #: The states of two words or more, and the words of their phrases.
+        self.states = np.flatnonzero(self.path[:, 1])
+        self.path = self.path[self.states]
         # Wherever a state looks for a word, there is something to check.
         self.check = np.pad(self.check, (0, size), constant_values=-1)
 
@@ -260,7 +262,8 @@ class _Room:
 
     def __init__(self, size: int):
         self.taken = np.ones(size, dtype=bool)
-        self.first_free = self.size = size
+        self.full = self.size = size
+        self.rng = np.random.default_rng(0)
 
     def place(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
         """A base for each family of children, the largest families first.
@@ -268,30 +271,29 @@ class _Room:
         ascending order, and ``first`` is where each family begins."""
         sizes = np.diff(first, append=len(words))
         bases = np.zeros(len(first), dtype=np.int64)
-        self.taken = np.pad(self.taken, (0, len(words) + int(words.max(initial=0)) + 1))
+        # Half of the array stays free, so that families soon find room.
+        self.taken = np.pad(self.taken, (0, 2 * len(words) + int(words.max(initial=0)) + 1))
         several = np.flatnonzero(sizes > 1)
         for family in several[np.argsort(-sizes[several], kind="stable")].tolist():
             shape = words[first[family] : first[family] + sizes[family]]
             bases[family] = self._fit(shape - shape[0]) - shape[0]
         only = np.flatnonzero(sizes == 1)
-        free = self.first_free + np.flatnonzero(~self.taken[self.first_free :])[: len(only)]
+        free = self.full + np.flatnonzero(~self.taken[self.full :])[: len(only)]
         self.taken[free] = True
         bases[only] = free - words[first[only]]
         self.size = int(np.flatnonzero(self.taken)[-1]) + 1
         return bases
 
     def _fit(self, shape: np.ndarray) -> int:
-        """The first place where a family of this shape finds room."""
-        while self.taken[self.first_free]:
-            self.first_free += 1
-        at = self.first_free
+        """A place where a family of this shape finds room, by trying some."""
         while True:
-            if at + shape[-1] >= len(self.taken):
-                self.taken = np.pad(self.taken, (0, len(self.taken)))
-            if not self.taken[at + shape].any():
+            tried = self.rng.integers(self.full, len(self.taken) - shape[-1], 32)
+            fits = np.flatnonzero(~self.taken[tried[:, None] + shape].any(axis=1))
+            if len(fits):
+                at = int(tried[fits[0]])
                 self.taken[at + shape] = True
                 return at
-            at += 1
+            self.taken = np.pad(self.taken, (0, len(self.taken) // 64 + 1))
 
 
 def count_phrases(texts: DataFrame, candidates: DataFrame, size: int = TRIE_SIZE) -> DataFrame | None:
@@ -313,9 +315,9 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, size: int = TRIE_SIZE
             total = np.zeros(len(trie.base), dtype=np.int64)
             for words, _ in read_words(batches):
                 total += trie.count(words.codes, words.piece)
-            found = np.flatnonzero((total > 0) & (trie.path[:, 1] != 0))
-            path = [pa.array(column.view(np.int64), mask=column == 0) for column in np.ascontiguousarray(trie.path[found].T)]
-            yield pa.RecordBatch.from_arrays([*path, pa.array(total[found])], [*names, "n"])
+            total = total[trie.states]
+            path = [pa.array(column.view(np.int64), mask=column == 0) for column in np.ascontiguousarray(trie.path[total > 0].T)]
+            yield pa.RecordBatch.from_arrays([*path, pa.array(total[total > 0])], [*names, "n"])
 
         schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
         counted = texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
