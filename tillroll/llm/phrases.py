@@ -209,13 +209,12 @@ class Trie:
         size = len(self.words) + 1
         self.base, self.check = np.zeros(size, np.int32), np.zeros(size, np.int32)
         self.base[0] = 1
-        self.path = np.zeros((size, phrases.shape[1]), dtype=phrases.dtype)
-        self.path[1:, 0] = self.words
         state, room = number[:, 0] + 1, _Room(size)
+        states, paths = [np.zeros(0, np.int64)], [phrases[:0]]
         for level in range(1, phrases.shape[1]):
             kept = number[:, level] >= 0
-            number, state = number[kept], state[kept]
-            steps, back = np.unique(state * size + number[:, level], return_inverse=True)
+            number, state, phrases = number[kept], state[kept], phrases[kept]
+            steps, example, back = np.unique(state * size + number[:, level], return_index=True, return_inverse=True)
             parent, word = np.divmod(steps, size)
             parents, first = np.unique(parent, return_index=True)
             bases = room.place(word, first)
@@ -223,12 +222,11 @@ class Trie:
             self.base[parents] = bases
             places = self.base[parent] + word
             self.check[places] = parent
-            self.path[places] = self.path[parent]
-            self.path[places, level] = self.words[word]
+            states.append(places)
+            paths.append(np.where(np.arange(phrases.shape[1]) <= level, phrases[example], 0))
             state = places[back.reshape(-1)].astype(np.int64)
         #: The states of two words or more, and the words of their phrases.
-        self.states = np.flatnonzero(self.path[:, 1])
-        self.path = self.path[self.states]
+        self.states, self.path = np.concatenate(states), np.concatenate(paths)
         # Wherever a state looks for a word, there is something to check.
         self.check = np.pad(self.check, (0, size), constant_values=-1)
 
@@ -236,7 +234,6 @@ class Trie:
         more = size - len(self.base)
         self.base = np.pad(self.base, (0, more))
         self.check = np.pad(self.check, (0, more), constant_values=-1)
-        self.path = np.pad(self.path, ((0, more), (0, 0)))
 
     def count(self, codes: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """How often each state is reached from any word of a text."""
