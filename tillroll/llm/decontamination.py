@@ -9,9 +9,9 @@ if at least four fifths of its words agree.
 
 Test items are shorter than a window when they have fewer than 13 words; four
 fifths of the whole item must agree then, and masks of their own hit every such
-match. Items under five words, null and empty ones included,
-are too common to prove a leak and are left out. Null and empty documents
-have no matches.
+match, so those of one to four words must agree as a whole. Null and empty
+items match nothing, and null and empty documents have no matches. Repeated rows
+of documents or items are each reported.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from tillroll.llm.words import mix, word_codes
 MASKS = ((0, 1, 7, 8, 9, 10), (0, 1, 2, 4, 5, 9), (0, 1, 3, 6, 7, 8), (0, 3, 6, 8, 9, 10))
 WINDOW = 13
 AGREEMENT = 0.8
-SHORTEST_ITEM = 5
 FILTER_BITS = 22
 
 
@@ -57,7 +56,7 @@ class TestItems:
 
     def __init__(self, ids: list, texts: list[str | None]):
         words = [word_codes(text)[0] for text in texts]
-        kept = [k for k, w in enumerate(words) if len(w) >= SHORTEST_ITEM]
+        kept = [k for k, w in enumerate(words) if len(w)]
         self.ids, self.words = [ids[k] for k in kept], [words[k] for k in kept]
         short = {n: short_masks(n) for n in sorted({len(w) for w in self.words if len(w) < WINDOW})}
         self.masks = list(dict.fromkeys([*MASKS, *(mask for masks in short.values() for mask in masks)]))

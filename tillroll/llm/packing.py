@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -29,6 +30,9 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 END_OF_DOCUMENT = 0
 #: Has an id of its own, the one after the vocabulary's, also within a text.
 SPECIAL = "<|endoftext|>"
+#: Blanks before a word, more than the pattern above can take in one step. The
+#: last one belongs to the word, the others are split from the text anyway.
+LONG_BLANKS = re.compile(rf"[^\S\x1c-\x1f]{{10000,}}(?!{re.escape(SPECIAL)})(?=[\S\x1c-\x1f])")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,6 +41,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def byte_level_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The tokenizer of a byte-level vocabulary."""
+    special = {SPECIAL: max(ranks.values()) + 1}
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text, whose end-of-text marks have an id of their own."""
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text) if len(text) > 10_000 else ():
+        for part in (text[at : run.start()], text[run.start() : run.end() - 1]):
+            ids += encoding.encode(part, allowed_special={SPECIAL})
+        at = run.end() - 1
+    return ids + encoding.encode(text[at:], allowed_special={SPECIAL})
+
+
 def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataFrame:
     """The pieces of every document: ``doc_id``, ``start`` (ids before the
     piece), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
@@ -44,12 +64,11 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataF
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special = {SPECIAL: max(ranks.values()) + 1}
-        encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        encoding = byte_level_encoding(ranks)
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch["text"]):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special={SPECIAL}), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     rows.append(row)

@@ -50,7 +50,12 @@ IBAN = "(?=[A-Z]{2}\\d\\d)(?:" + "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
 ) + ")"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-SECRET = r"(?i:password|passwd|secret|token|api_key) ?[=:] ?[\"']?[A-Za-z0-9+/_-]{8,}"
+#: After a colon, a secret has a digit or a capital after a small letter; other
+#: words there are prose.
+SECRET = (
+    r"(?i:password|passwd|secret|token|api_key) ?(?:=|:(?= ?[\"']?[A-Za-z+/_-]*(?:\d|[a-z][A-Z]))) ?"
+    r"[\"']?[A-Za-z0-9+/_-]{8,}"
+)
 #: What must not follow a value.
 END = r"(?![\w-]|\.\d)"
 NUMBER = rf"\d++(?:-\d++)*+{END}"
@@ -66,9 +71,9 @@ VALUE = rf"(?<!\w){EMAIL}(?!\w)|(?<![\w.+-])(?:{DATE}|{SSN}|{IP}|{PHONE}|{NUMBER
 LEFT_DAYS, RIGHT_DAYS = 272, 271
 
 
-def _draw(key: str, label: str, turn: Column, value: Column) -> Column:
+def _draw(key: Column, label: str, turn: Column, value: Column) -> Column:
     """64 hex digits that depend on the key, the format, the round and a value."""
-    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(label), turn.cast("string"), value.cast("string")), 256)
+    return F.sha2(F.concat_ws("|", key, F.lit(label), turn.cast("string"), value.cast("string")), 256)
 
 
 def _number(digits: Column) -> Column:
@@ -90,7 +95,7 @@ def _feistel(left: Column, right: Column, mixed: Callable[[Column, Column, Colum
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn)
 
 
-def permute_characters(value: Column, key: str, label: str) -> Column:
+def permute_characters(value: Column, key: Column, label: str) -> Column:
     """Exchange digits for digits and letters for letters of the same case;
     all other characters stay. Strings of one character stay as they are."""
 
@@ -118,7 +123,7 @@ def permute_characters(value: Column, key: str, label: str) -> Column:
     return F.when(F.length(value) < 2, value).otherwise(F.concat(halves["left"], halves["right"]))
 
 
-def _permute_numbers(left: Column, right: Column, left_size: int, right_size: int, key: str, label: str) -> Column:
+def _permute_numbers(left: Column, right: Column, left_size: int, right_size: int, key: Column, label: str) -> Column:
     """Exchange pairs of numbers below the given sizes."""
 
     def mixed(half: Column, other: Column, turn: Column) -> Column:
@@ -162,14 +167,14 @@ def _is_card(digits: Column) -> Column:
     return F.length(digits).between(13, 19) & (_luhn_sum(digits) % 10 == 0)
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = F.concat(F.substring(digits, 1, 1), permute_characters(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card"))
     check = (10 - _luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
     return _fill(value, F.concat(body, check.cast("string")))
 
 
-def _cards(value: Column, key: str) -> Column:
+def _cards(value: Column, key: Column) -> Column:
     """Replace the card numbers in a row of numbers, such as a card with its
     expiry date and security code. From each number on, the longest run with
     a right check digit counts; without any, the row as a whole may."""
@@ -203,14 +208,14 @@ def _cards(value: Column, key: str) -> Column:
     return _bound(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), search)
 
 
-def _ip(value: Column, key: str) -> Column:
+def _ip(value: Column, key: Column) -> Column:
     part = F.transform(F.split(value, r"\."), lambda octet: octet.cast("int"))
     halves = _permute_numbers(part[0] * 256 + part[1], part[2] * 256 + part[3], 65536, 65536, key, "ip")
     octets = [F.floor(halves["left"] / 256), halves["left"] % 256, F.floor(halves["right"] / 256), halves["right"] % 256]
     return F.concat_ws(".", *(octet.cast("string") for octet in octets))
 
 
-def _iban(value: Column, key: str) -> Column:
+def _iban(value: Column, key: Column) -> Column:
     account = F.replace(value, F.lit(" "), F.lit(""))
     country, body = F.substring(account, 1, 2), F.substring(account, F.lit(5), F.length(account))
 
@@ -232,7 +237,7 @@ def _iban(value: Column, key: str) -> Column:
     return F.when(right, _bound(new, filled)).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Another date, written in the same order and with the same separators.
     With slashes or hyphens before the year the month comes first if it can,
     with dots the day does."""
@@ -275,13 +280,13 @@ def _date(value: Column, key: str) -> Column:
     )
 
 
-def _after(value: Column, kept: str, key: str, label: str) -> Column:
+def _after(value: Column, kept: str, key: Column, label: str) -> Column:
     """Leave the start of ``value`` that matches ``kept``; permute the rest."""
     start = F.regexp_extract(value, kept, 0)
     return F.concat(start, permute_characters(F.substring(value, F.length(start) + 1, F.length(value)), key, label))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value found by ``VALUE``."""
     ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     email = F.concat(permute_characters(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), key, "email"), ending)
@@ -303,8 +308,12 @@ def pseudonymise(docs: DataFrame, key: str | None = None, column: str = "text")
     Texts are compared across calls only if they share a ``key``; without one
     a fresh key is drawn for this call and forgotten.
     """
-    key = key or secrets.token_hex(32)
-    text = F.col(column)
+    # The key comes from a table, as a literal would stand in the query plan.
+    known = docs.sparkSession.createDataFrame([(key or secrets.token_hex(32),)], "key string")
+    name = "key"
+    while name in docs.columns:
+        name += "_"
+    keyed, key, text = docs.withColumn(name, known.scalar()), F.col(name), F.col(column)
     between, values = F.split(text, VALUE, -1), F.regexp_extract_all(text, F.lit(VALUE), F.lit(0))
     replaced = F.zip_with(between, F.transform(values, lambda v: pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return docs.withColumn(column, F.when(text.rlike(VALUE), F.array_join(replaced, "")).otherwise(text))
+    return keyed.withColumn(column, F.when(text.rlike(VALUE), F.array_join(replaced, "")).otherwise(text)).drop(name)

@@ -94,13 +94,12 @@ class ToxicityModel:
     curve: IsotonicCurve
 
 
-def learn_insults(sample: DataFrame, least_docs: int = 5, ratio: float = 20.0, most: int = 2_000) -> frozenset[str]:
+def learn_insults(sample: DataFrame, least_docs: int = 5, ratio: float = 20.0) -> frozenset[str]:
     """Word beginnings that mark toxic documents.
 
     ``sample`` has ``text`` and ``label``. A beginning counts if it occurs in
     at least ``least_docs`` toxic documents, and in them ``ratio`` times as
-    often as in the others. At most ``most`` are returned, the most frequent
-    first.
+    often as in the others.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +119,7 @@ def learn_insults(sample: DataFrame, least_docs: int = 5, ratio: float = 20.0, m
     telling = rates.where(
         (F.col("toxic") >= least_docs) & (F.col("toxic") / sizes[1] >= ratio * (F.col("clean") + 0.5) / sizes[0])
     )
-    return frozenset(row["stem"] for row in telling.orderBy(F.desc("toxic"), "stem").limit(most).collect())
+    return frozenset(row["stem"] for row in telling.collect())
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, where=None, max_training_rows: int = 20_000) -> ToxicityModel:

@@ -38,12 +38,15 @@ class CorruptArchive(ValueError):
 def mark_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Add ``refers_to`` to ``pages`` (``page_id``, ``url``, ``html``): of
     pages with an equal payload of ``least_bytes`` or more, all but the one
-    with the smallest id refer to that one."""
+    with the smallest id refer to that one. Repeated rows stay as many, and
+    each refers to what its own payload equals."""
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = pages.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha2("html", 256).alias("digest"))
+    pages = pages.withColumn("digest", F.when(F.octet_length("html") >= least_bytes, F.sha2("html", 256)))
+    digests = pages.where("digest IS NOT NULL").select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
-    return pages.join(revisits, "page_id", "left")
+    revisits = digests.join(first, "digest").where("page_id <> refers_to")
+    revisits = revisits.select("page_id", "digest", "refers_to").distinct()
+    return pages.join(revisits, ["page_id", "digest"], "left").drop("digest")
 
 
 def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
