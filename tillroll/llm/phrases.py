@@ -18,10 +18,10 @@ and an empty table gives no phrases.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -33,7 +33,7 @@ from tillroll.sources.storage import new_output_path
 LONGEST = 4
 FILTER_BITS = 26
 #: Candidates of one trie, and characters of text that are read at once.
-TRIE_SIZE, READ_AT_ONCE = 1_000_000, 4_000_000
+TRIE_SIZE, READ_AT_ONCE = 1_000_000, 1_000_000
 NO_LANGUAGE = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -123,15 +123,17 @@ def frequent_words(texts: DataFrame, least: int) -> DataFrame:
     that counts all its words."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "word", "spelling", "n"]
+        names, totals = ["lang", "word", "spelling", "n"], Counter()
         for words, languages in read_words(batches):
             codes, first, times = np.unique(words.codes, return_index=True, return_counts=True)
             spoken = [languages[k] for k in words.text[first]]
             columns = [spoken, codes.view(np.int64), words.spelled(first), times]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()))], names)
-            totals = pd.Series(words.text).map(dict(enumerate(languages))).value_counts()
-            blank = pa.nulls(len(totals), pa.int64()), pa.nulls(len(totals), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(totals.index, pa.string()), *blank, pa.array(totals.to_numpy())], names)
+            for language, n in zip(languages, np.bincount(words.text, minlength=len(languages)).tolist()):
+                totals[language] += n
+        spoken = [language for language, n in totals.items() if n]
+        blank = pa.nulls(len(spoken), pa.int64()), pa.nulls(len(spoken), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(spoken, pa.string()), *blank, pa.array([totals[k] for k in spoken], pa.int64())], names)
 
     counted = texts.mapInArrow(count, "lang string, word bigint, spelling string, n bigint")
     summed = counted.groupBy("lang", "word", "spelling").agg(F.sum("n").alias("n"))
@@ -241,7 +243,7 @@ class Trie:
         number = np.where(self.words[place] == codes, place, -1)
         at = np.flatnonzero(number >= 0)
         state = number[at] + 1
-        total = np.bincount(state, minlength=len(self.base))
+        reached = [state]
         for step in range(1, self.path.shape[1]):
             going = at + step < len(codes)
             at, state = at[going], state[going]
@@ -250,8 +252,8 @@ class Trie:
             after = self.base[state] + number[at + step]
             going = self.check[after] == state
             at, state = at[going], after[going]
-            total += np.bincount(state, minlength=len(self.base))
-        return total
+            reached.append(state)
+        return np.bincount(np.concatenate(reached), minlength=len(self.base))
 
 
 class _Room:
@@ -268,8 +270,8 @@ class _Room:
         ascending order, and ``first`` is where each family begins."""
         sizes = np.diff(first, append=len(words))
         bases = np.zeros(len(first), dtype=np.int64)
-        # Half of the array stays free, so that families soon find room.
-        self.taken = np.pad(self.taken, (0, 2 * len(words) + int(words.max(initial=0)) + 1))
+        # Part of the array stays free, so that families soon find room.
+        self.taken = np.pad(self.taken, (0, len(words) + int(words.max(initial=0)) + 1))
         several = np.flatnonzero(sizes > 1)
         for family in several[np.argsort(-sizes[several], kind="stable")].tolist():
             shape = words[first[family] : first[family] + sizes[family]]
