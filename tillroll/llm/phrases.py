@@ -199,9 +199,10 @@ def candidate_phrases(texts: DataFrame, pairs: DataFrame, least: int) -> DataFra
 
 
 class Trie:
-    """Phrases as a double array. The state ``s`` goes on with word number
-    ``w`` to the state ``base[s] + w`` if that one's ``check`` is ``s``. State
-    0 is the root, and the states after it are the single words."""
+    """Phrases as a double array. From the state ``s``, word number ``w``
+    leads to the place ``base[s] + w``; if that one's ``check`` is ``s``, its
+    ``state`` comes next. State 0 is the root, the single words follow it, then
+    longer phrases, whose words are in ``path``."""
 
     def __init__(self, phrases: np.ndarray):
         """``phrases`` has a row of word codes for each phrase, with 0 after
@@ -209,41 +210,35 @@ class Trie:
         self.words = np.unique(phrases[phrases != 0])
         number = np.where(phrases != 0, np.searchsorted(self.words, phrases), -1)
         size = len(self.words) + 1
-        self.base, self.check = np.zeros(size, np.int32), np.zeros(size, np.int32)
-        self.base[0] = 1
+        self.base = np.zeros(size, np.int32)
         state, room = number[:, 0] + 1, _Room(size)
-        states, paths = [np.zeros(0, np.int64)], [phrases[:0]]
+        places, parents, paths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [phrases[:0]]
         for level in range(1, phrases.shape[1]):
             kept = number[:, level] >= 0
             number, state, phrases = number[kept], state[kept], phrases[kept]
             steps, example, back = np.unique(state * size + number[:, level], return_index=True, return_inverse=True)
             parent, word = np.divmod(steps, size)
-            parents, first = np.unique(parent, return_index=True)
-            bases = room.place(word, first)
-            self._grow(room.size)
-            self.base[parents] = bases
-            places = self.base[parent] + word
-            self.check[places] = parent
-            states.append(places)
+            families, first = np.unique(parent, return_index=True)
+            self.base[families] = room.place(word, first)
+            places.append(self.base[parent] + word)
+            parents.append(parent)
             paths.append(np.where(np.arange(phrases.shape[1]) <= level, phrases[example], 0))
-            state = places[back.reshape(-1)].astype(np.int64)
-        #: The states of two words or more, and the words of their phrases.
-        self.states, self.path = np.concatenate(states), np.concatenate(paths)
+            state = len(self.base) + back.reshape(-1)
+            self.base = np.pad(self.base, (0, len(steps)))
+        self.path, place = np.concatenate(paths), np.concatenate(places)
         # Wherever a state looks for a word, there is something to check.
-        self.check = np.pad(self.check, (0, size), constant_values=-1)
-
-    def _grow(self, size: int) -> None:
-        more = size - len(self.base)
-        self.base = np.pad(self.base, (0, more))
-        self.check = np.pad(self.check, (0, more), constant_values=-1)
+        self.check = np.full(room.size + size, -1, dtype=np.int32)
+        self.state = np.zeros(room.size + size, dtype=np.int32)
+        self.check[place] = np.concatenate(parents)
+        self.state[place] = np.arange(size, len(self.base))
 
     def count(self, codes: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        """How often each state is reached from any word of a text."""
+        """How often each phrase of ``path`` begins at any word of a text."""
         place = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
         number = np.where(self.words[place] == codes, place, -1)
         at = np.flatnonzero(number >= 0)
         state = number[at] + 1
-        reached = [state]
+        reached = [state[:0]]
         for step in range(1, self.path.shape[1]):
             going = at + step < len(codes)
             at, state = at[going], state[going]
@@ -251,9 +246,9 @@ class Trie:
             at, state = at[going], state[going]
             after = self.base[state] + number[at + step]
             going = self.check[after] == state
-            at, state = at[going], after[going]
+            at, state = at[going], self.state[after[going]]
             reached.append(state)
-        return np.bincount(np.concatenate(reached), minlength=len(self.base))
+        return np.bincount(np.concatenate(reached), minlength=len(self.base))[-len(self.path) :]
 
 
 class _Room:
@@ -311,10 +306,9 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, size: int = TRIE_SIZE
 
         def count(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie = shared.value
-            total = np.zeros(len(trie.base), dtype=np.int64)
+            total = np.zeros(len(trie.path), dtype=np.int64)
             for words, _ in read_words(batches):
                 total += trie.count(words.codes, words.piece)
-            total = total[trie.states]
             path = [pa.array(column.view(np.int64), mask=column == 0) for column in np.ascontiguousarray(trie.path[total > 0].T)]
             yield pa.RecordBatch.from_arrays([*path, pa.array(total[total > 0])], [*names, "n"])
 
