@@ -34,6 +34,8 @@ LONGEST = 4
 FILTER_BITS = 26
 #: Candidates of one trie, and characters of text that are read at once.
 TRIE_SIZE, READ_AT_ONCE = 1_000_000, 1_000_000
+#: Counts that a task sends in one row.
+SHARD = 512
 NO_LANGUAGE = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -309,11 +311,25 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, size: int = TRIE_SIZE
             total = np.zeros(len(trie.path), dtype=np.int64)
             for words, _ in read_words(batches):
                 total += trie.count(words.codes, words.piece)
-            path = [pa.array(column.view(np.int64), mask=column == 0) for column in np.ascontiguousarray(trie.path[total > 0].T)]
-            yield pa.RecordBatch.from_arrays([*path, pa.array(total[total > 0])], [*names, "n"])
+            shards = -(-len(total) // SHARD)
+            ends = pa.array(np.arange(shards + 1) * SHARD, pa.int32())
+            counts = pa.ListArray.from_arrays(ends, pa.array(np.pad(total, (0, shards * SHARD - len(total)))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards)), counts], ["shard", "counts"])
+
+        def add(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                counts = batch["counts"].flatten().to_numpy().reshape(-1, SHARD)
+                for shard, part in zip(batch["shard"].to_pylist(), counts):
+                    sums[shard] = sums.get(shard, 0) + part
+            for shard, total in sums.items():
+                path = shared.value.path[shard * SHARD : (shard + 1) * SHARD]
+                columns = [pa.array(column.view(np.int64), mask=column == 0) for column in np.ascontiguousarray(path.T)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(total[: len(path)])], [*names, "n"])
 
         schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
-        counted = texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+        shards = texts.mapInArrow(count, "shard bigint, counts array<bigint>")
+        counted = shards.repartition("shard").mapInArrow(add, schema).where("n > 0")
         counts = counted if counts is None else counts.union(counted)
     return counts
 
