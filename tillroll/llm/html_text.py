@@ -1,21 +1,27 @@
 """Main text of web pages, by comparing each page with its neighbour.
 
 Pages of one site share their template. Each page is compared with the page of
-the same host whose URL is nearest and whose content differs (copies and other
-versions of the page itself tell nothing about the template), both are read as lines of text (one per
-block element), aligned by their longest common subsequence, and the shared
-lines go. What HTML itself marks as no part of the article (navigation, forms,
-scripts, adverts, comments and so on) is left out, unless the page's only
-article lies in it. Headings, paragraphs,
-lists and tables inside an element that the page declares to be its article or
-main part are known to be content, so they stay even where a neighbour holds
-the same line, such as a reprint. Other lines in there go if they are shared.
+the same host whose URL is nearest and that is another document. Both are read
+as lines of text (one per block element), aligned by their longest common
+subsequence, and the shared lines go. Copies, reprints and versions of a page
+tell nothing about the template, so they are passed over: pages next to each
+other in the order of their URLs count as one document if they have the same
+path and query, the same lines, or more than half of their long lines (by
+characters) in common.
+
+What HTML itself marks as no part of the article (navigation, forms, scripts,
+adverts, comments and so on) is left out, unless the page's only article lies in
+it. Headings, paragraphs, lists and tables inside an element that the page
+declares to be its article or main part are known to be content, so they stay
+even where a neighbour holds the same line. Other lines in there go if they are
+shared. On pages without such an element, a line that repeats the page's title
+stays.
 
 Null and empty pages have an empty text, and so have pages without any line of
-their own. A host's only page, and pages without a URL, keep what the markup
-leaves. Pages at the edge of a partition are compared within it only, so there
-some may keep their menus. Which of several equally near neighbours is used depends on how the
-pages are partitioned. Repeated rows give repeated results.
+their own. Pages of hosts that hold one document only, and pages without a URL,
+keep what the markup leaves. The result does not depend on how the pages are
+partitioned, unless rows agree in URL and ``page_id`` but not in their content.
+Repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -24,13 +30,14 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
-from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.storage import new_output_path
+
 #: Elements that hold no article text.
 IGNORED = frozenset(
     "head nav footer aside script style noscript template form button select textarea iframe object svg canvas dialog menu".split()
@@ -53,8 +60,10 @@ CONTENT = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pr
 #: What is known of a line: nothing, that it stands in an article, that it is
 #: content.
 UNKNOWN, DECLARED, KNOWN = range(3)
-#: Characters of one page's versions that are kept until the next page is read.
-MOST_HELD = 32_000_000
+#: What becomes of a line: it goes, it goes if a neighbour shares it, it stays.
+GOES, COMPARED, STAYS = range(3)
+#: Characters from which a line is long. Menus and notices have few such lines.
+LONG_LINE = 40
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -97,6 +106,8 @@ class PageLines(HTMLParser):
         self.feed(html)
         self.close()
         self.lines = self._read_lines()
+        titles = (text for text, element in self._parts if text and element.tag == "title")
+        self.title = " ".join(next(titles, "").split())
 
     def _left_out(self) -> list[bool]:
         """Of each ignored element, whether its text is left out. If all
@@ -204,13 +215,13 @@ class PageLines(HTMLParser):
             self._parts.append((data, self._open[-1]))
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence with ``b``.
 
     Each row of the usual table is one integer whose zero bits mark where the
     subsequence grows, so long pages cost little.
     """
-    where: dict[str, int] = {}
+    where: dict = {}
     for place, line in enumerate(b):
         where[line] = where.get(line, 0) | 1 << place
     full = (1 << len(b)) - 1
@@ -230,80 +241,169 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: list[tuple[str, int]], neighbour: list[tuple[str, int]]) -> str:
-    """Text of a page's own lines, or of its article if it has any. An article
-    without any line known to be content stays whole."""
-    kinds = {content for _, content in page}
-    if kinds - {UNKNOWN} and not {DECLARED, KNOWN} <= kinds:
-        return " ".join(line for line, content in page if content)
-    shared = shared_lines([line for line, _ in page], [line for line, _ in neighbour])
-    least = DECLARED if KNOWN in kinds else UNKNOWN
-    return " ".join(line for place, (line, content) in enumerate(page) if content == KNOWN or (content >= least and place not in shared))
+def line_fates(page: PageLines) -> list[int]:
+    """What becomes of each line of a page, from what is known of the lines. An
+    article without any line known to be content stays whole, and so does a
+    line that repeats the page's title."""
+    kinds = [kind for _, kind in page.lines]
+    if KNOWN in kinds:
+        return [{UNKNOWN: GOES, DECLARED: COMPARED, KNOWN: STAYS}[kind] for kind in kinds]
+    if DECLARED in kinds:
+        return [STAYS if kind == DECLARED else GOES for kind in kinds]
+    return [STAYS if line == page.title else COMPARED for line, _ in page.lines]
+
+
+def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the lines of each page and what becomes of them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 64):
+            part = batch.slice(start, 64)
+            pages = [PageLines(html.as_py() or "") for html in part["html"]]
+            lines = pa.array([[line for line, _ in page.lines] for page in pages], pa.list_(pa.string()))
+            fates = pa.array([line_fates(page) for page in pages], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*(part[name] for name in ("page_id", "url")), lines, fates], ["page_id", "url", "lines", "fates"])
+
+
+def _find_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of the lines that each page shares with its neighbour."""
+    for batch in batches:
+        pairs = zip(batch["codes"].to_pylist(), batch["other_codes"].to_pylist())
+        shared = pa.array([sorted(shared_lines(codes, other)) for codes, other in pairs], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch["row"], shared], ["row", "shared"])
+
+
+#: The order in which pages are neighbours.
+ORDER = ("host", "path", "asked", "page_id", "row")
+
+
+def _same_document(a: Column, b: Column) -> Column:
+    """Whether two pages of one host are copies, reprints or versions."""
+
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, line: total + line["size"])
+
+    common = size(F.array_intersect(a["long_lines"], b["long_lines"]))
+    same_url = (a["path"] == b["path"]) & (a["asked"] == b["asked"])
+    alike = same_url | (a["codes"] == b["codes"]) | (2 * common > F.greatest(size(a["long_lines"]), size(b["long_lines"])))
+    return F.coalesce((a["host"] == b["host"]) & alike, F.lit(False))
+
+
+def _with_neighbour(pages: DataFrame, name: str, backwards: bool) -> DataFrame:
+    """Add the last page before each page that is another document of its
+    host (``row`` and ``path``), or the next one if ``backwards``.
+
+    ``part`` numbers the ranges of pages. Each is searched on its own; what the
+    first pages of a range need from earlier ranges is handed on in a table
+    with one row per range.
+    """
+
+    def ordered(*columns: str) -> list[Column]:
+        return [F.col(column).desc() if backwards else F.col(column).asc() for column in columns]
+
+    def other(last: Column, here: Column) -> Column:
+        return F.when(last["host"] == here["host"], F.struct(last["row"].alias("row"), last["path"].alias("path")))
+
+    page = F.struct("host", "path", "asked", "row", "codes", "long_lines")
+    within = Window.partitionBy("part").orderBy(*ordered(*ORDER))
+    # A page that begins another document than the page before it has that one
+    # as neighbour, and so have the pages of the same document after it.
+    begins = F.when(
+        ~_same_document(F.col("last"), page),
+        F.struct(F.col("last").isNull().alias("from_earlier_range"), other(F.col("last"), page).alias("page")),
+    )
+    found = (
+        pages.withColumn("last", F.lag(page).over(within))
+        .withColumn("begins", begins)
+        .withColumn("found", F.last("begins", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("last", "begins")
+    )
+
+    place = F.struct(*ORDER)
+    first, last = (F.max_by, F.min_by) if backwards else (F.min_by, F.max_by)
+    ranges = found.groupBy("part").agg(
+        first(page, place).alias("first"), last(page, place).alias("last"), last("found", place).alias("last_found")
+    )
+    across = Window.orderBy(*ordered("part"))
+    before = F.lag(F.struct("last", "last_found")).over(across)
+    handed = F.when(
+        ~_same_document(F.col("before.last"), F.col("first")), F.struct(other(F.col("before.last"), F.col("first")).alias("page"))
+    ).when(~F.col("before.last_found.from_earlier_range"), F.struct(F.col("before.last_found.page").alias("page")))
+    handed_on = (
+        ranges.withColumn("before", before)
+        .withColumn("handed", handed)
+        .select("part", F.last("handed", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0)).alias("handed"))
+    )
+    return (
+        found.join(F.broadcast(handed_on), "part")
+        .withColumn(name, F.when(F.col("found.from_earlier_range"), F.col("handed.page")).otherwise(F.col("found.page")))
+        .drop("found", "handed")
+    )
+
+
+def _common_start(a: Column, b: Column) -> Column:
+    """How many characters two paths have in common at their start."""
+    differs = F.array_position(F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(differs == 0, F.length(a)).otherwise(differs - 1)
+
+
+def _shared_with_neighbours(pages: DataFrame) -> DataFrame:
+    """``row`` and the places of its ``shared`` lines for each page that has a
+    neighbour and lines to compare."""
+    found = _with_neighbour(_with_neighbour(pages, "before", backwards=False), "after", backwards=True)
+    nearer = F.coalesce(_common_start(F.col("path"), F.col("after.path")), F.lit(-1)) > F.coalesce(
+        _common_start(F.col("path"), F.col("before.path")), F.lit(-1)
+    )
+    asked = (
+        found.where("compared")
+        .select("part", "row", "codes", F.when(nearer, F.col("after.row")).otherwise(F.col("before.row")).alias("other"))
+        .where("other is not null")
+    )
+    # Many versions of a page have the same neighbour, so each range of pages
+    # gets a copy of its own.
+    others = pages.select(F.col("row").alias("other"), F.col("codes").alias("other_codes"))
+    copies = asked.select("part", "other").distinct().join(others, "other")
+    return asked.join(copies, ["part", "other"]).select("row", "codes", "other_codes").mapInArrow(_find_shared, "row bigint, shared array<int>")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page of
     ``pages`` (``page_id``, ``url``, ``html``).
 
-    Pages are dealt out in the order of host and path, so a host with many
-    pages is spread over many tasks.
+    The lines of all pages are written once to the shared folder. Neighbours are
+    chosen and compared by codes of lines, in ranges of host and path, so a host
+    with many pages is spread over many tasks. Texts are only shuffled for pages
+    on which the comparison decides.
     """
-    rows = pages.select("page_id", "url", "html")
-    host = F.regexp_replace(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)), r"^www\.", "")
-    path = F.regexp_extract("url", r"^[A-Za-z]+://[^/?#]+([^?#]*)", 1)
-    asked = F.regexp_extract("url", r"^[^?#]*(\?[^#]*)", 1)
-    placed = rows.withColumn("host", host).withColumn("path", path).withColumn("asked", asked)
-    order = ["host", "path", "asked", "page_id"]
-    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read() -> Iterator[tuple]:
-            for batch in batches:
-                for row in zip(*(batch[name] for name in ("page_id", "url", "host", "path", "html", "asked"))):
-                    page_id, url, host, path, html, asked = (value.as_py() for value in row)
-                    yield page_id, url, host, path or "", PageLines(html or "").lines, asked
-
-        def neighbour(page: tuple, others: list[tuple | None]) -> list[tuple[str, int]]:
-            near = [other for other in others if other and page[2] and other[2] == page[2] and other[4] != page[4]]
-            return max(near, key=lambda other: len(commonprefix([page[3], other[3]])))[4] if near else []
-
-        def texts() -> Iterator[tuple]:
-            # Pages next to each other that are copies or versions of one page.
-            before, alike, held = None, [], 0
-            for page in _with_end(read()):
-                last = alike[-1] if alike else None
-                if last and page and page[2] and page[2] == last[2]:
-                    if page[4] == last[4]:
-                        alike.append((*page[:4], last[4], page[5]))
-                        continue
-                    if (page[3], page[5]) == (last[3], last[5]):
-                        held += sum(len(line) for line, _ in page[4])
-                        if held > MOST_HELD:
-                            yield from ((p[0], p[1], main_text(p[4], neighbour(p, [before]))) for p in alike)
-                            alike, held = [], 0
-                        alike.append(page)
-                        continue
-                yield from ((p[0], p[1], main_text(p[4], neighbour(p, [before, page]))) for p in alike)
-                before, alike, held = last, [page], 0
-
-        yield from _batches(texts())
-
-    return ordered.mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
-
-
-def _with_end(rows: Iterator[tuple]) -> Iterator[tuple | None]:
-    yield from rows
-    yield None
-
-
-def _batches(rows: Iterator[tuple], most_chars: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
-    kept, size = [], 0
-    for page_id, url, text in rows:
-        kept.append((page_id, url, text, len(text)))
-        size += len(text) + 100
-        if size > most_chars:
-            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*kept), schema)], schema=schema)
-            kept, size = [], 0
-    if kept:
-        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*kept), schema)], schema=schema)
+    spark = pages.sparkSession
+    read = pages.select("page_id", "url", "html").mapInArrow(_read_pages, "page_id bigint, url string, lines array<string>, fates array<int>")
+    lines_path, order_path = new_output_path(spark, "page-lines"), new_output_path(spark, "page-order")
+    read.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(lines_path)
+    lines = spark.read.parquet(lines_path).withColumn("compared", F.array_contains("fates", COMPARED))
+
+    long_lines = F.filter("lines", lambda line: F.length(line) >= LONG_LINE)
+    placed = lines.select(
+        F.regexp_replace(F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)), r"^www\.", "").alias("host"),
+        F.regexp_extract("url", r"^[A-Za-z]+://[^/?#]+([^?#]*)", 1).alias("path"),
+        F.regexp_extract("url", r"^[^?#]*(\?[^#]*)", 1).alias("asked"),
+        "page_id",
+        "row",
+        "compared",
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("codes"),
+        F.array_distinct(F.transform(long_lines, lambda line: F.struct(F.xxhash64(line).alias("code"), F.length(line).alias("size")))).alias("long_lines"),
+    ).where("host != ''")
+    ranges = placed.repartitionByRange(*ORDER).withColumn("part", F.spark_partition_id())
+    ranges.write.option("compression", "zstd").parquet(order_path)
+    shared = _shared_with_neighbours(spark.read.parquet(order_path))
+
+    def text(stays) -> Column:
+        return F.array_join(F.zip_with("lines", stays, lambda line, stay: F.when(stay, line)), " ")
+
+    alone = lines.where(~F.col("compared")).select("page_id", "url", text(F.transform("fates", lambda fate: fate == STAYS)).alias("text"))
+    own = F.transform("fates", lambda fate, place: (fate == STAYS) | ((fate == COMPARED) & ~F.array_contains("places", place)))
+    compared = (
+        lines.where("compared")
+        .join(shared, "row", "left")
+        .withColumn("places", F.coalesce("shared", F.array().cast("array<int>")))
+        .select("page_id", "url", text(own).alias("text"))
+    )
+    return alone.union(compared).withColumn("n_chars", F.length("text").cast("bigint"))
