@@ -32,6 +32,8 @@ from tillroll.sources.storage import new_output_path
 
 LONGEST = 4
 FILTER_BITS = 26
+#: The 40 leading bits of a code, by which pairs of words are counted.
+PAIR_BITS = np.uint64((1 << 64) - (1 << 24))
 #: Candidates of one trie, and characters of text that are read at once.
 TRIE_SIZE, READ_AT_ONCE = 1_000_000, 1_000_000
 #: Counts that a task sends in one row.
@@ -161,13 +163,18 @@ def _may_hold(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def frequent_pairs(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """``pair``: codes of pairs of words that occur ``least`` times or more."""
+    """``pair``: codes of pairs of words that occur ``least`` times or more.
+
+    Only the leading bits of the codes are sent. Pairs that agree in them are
+    counted together, so a rare pair may pass, but no frequent one is lost.
+    """
     known = texts.sparkSession.sparkContext.broadcast(bit_filter(words))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, _ in read_words(batches):
             frequent = _may_hold(known.value, found.codes)
             pairs = found.phrase_codes(2)[found.same_piece(2) & frequent[1:] & frequent[:-1]]
+            pairs &= PAIR_BITS
             yield _counted(pairs, pair=pairs.view(np.int64))
 
     counted = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
