@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows
 from tillroll.operators import lookup
-from tillroll.plans import jobs
+from tillroll.plans import catalog, jobs
 from tillroll.sources.lines import sale_line_rejects, valid_sale_lines
 from tillroll.sources.tables import read_table
 from tillroll.streaming.hourly import hourly_table, on_time, start_hourly_sales
@@ -105,6 +105,24 @@ def test_sale_line_intake_writes_each_line_once(spark, odd, tmp_path):
     assert len({r[:2] for r in typed}) == len(typed)
 
 
+@pytest.mark.parametrize("files", [0, 1, 3])
+def test_streamed_tables_may_be_files_or_folders(spark, tmp_path, files):
+    """0 stands for a table that is a single file, not a folder."""
+    # Made-up feed lines; the last one is malformed.
+    file = "landed/2016-01-02/sales"
+    lines = [(file, k, f"{1451642400 + k}#7#{k}") for k in range(9)] + [(file, 9, "1451642400#7#x")]
+    feed = spark.createDataFrame(lines, "source_file string, line_no bigint, value string")
+    table = tmp_path / "tables" / "purchase_feed.parquet"
+    feed.repartition(max(files, 1)).write.parquet(str(table if files else tmp_path / "written"))
+    if not files:
+        table.parent.mkdir()
+        next((tmp_path / "written").glob("part-*.parquet")).rename(table)
+    folder = str(tmp_path / "tables")
+    expected = [(file, k, 1451642400 + k, "7", k) for k in range(9)]
+    assert sorted(rows(catalog.streaming_sale_line_intake(spark, folder))) == expected
+    assert catalog.streaming_first_deliveries(spark, folder).count() == 9
+
+
 def test_hourly_stream_routes_late_sales_aside(spark, tmp_path):
     customers = spark.createDataFrame([("1", "x CA"), ("2", "x NY")], "customer_id string, address string")
     # Made-up sales: hour 2016-01-01 10:00 UTC ends at 11:00, so the last

@@ -420,8 +420,10 @@ def customer_lookup_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream a table that is stored as one file or as a folder of files."""
     schema = read_table(spark, tables_dir, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    # A stream takes a single file only by a pattern, here one that matches just its name.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def streaming_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
