@@ -6,6 +6,9 @@ first-fit decreasing. A tournament tree over the bins' free space finds the
 first bin that fits in logarithmic time. With thousands of pieces in a group
 hardly any room is left over, and no task needs to see another's bins.
 
+Every piece carries its token ids, so the pieces of a sequence, joined in the
+order of their offsets, are the sequence itself.
+
 Null and empty texts are documents of the end token alone. Repeated rows are
 packed once each; an empty table gives no pieces.
 """
@@ -60,25 +63,30 @@ def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
 def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataFrame:
     """The pieces of every document: ``doc_id``, ``start`` (ids before the
     piece), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit
-    numbers) and ``doc_tokens`` (the document's ids with the end token)."""
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    numbers), ``doc_tokens`` (the document's ids with the end token) and
+    ``ids`` (the piece's own)."""
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(ranks)
-        for batch in batches:
-            rows, pieces = [], []
+        # A few documents at a time, since their ids take as much room as their texts.
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+            rows, pieces, tokens = [], [], []
             for row, text in enumerate(batch["text"]):
-                ids = np.array([*token_ids(encoding, text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), END_OF_DOCUMENT], dtype="<i4")
+                tokens.append(ids)
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     rows.append(row)
                     pieces.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            columns = np.array(pieces, dtype=np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), *map(pa.array, columns)], names)
+            columns = np.array(pieces, dtype=np.int64).T
+            ends = np.cumsum([0, *columns[1]], dtype=np.int32)
+            ids_of_pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), *map(pa.array, columns), ids_of_pieces], names)
 
     rows = docs.select("doc_id", "text")
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint")
+    return rows.mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids array<int>")
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,17 +116,25 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], length: int = 1024, group_siz
 
     One row per piece: the columns of ``token_pieces``, ``sequence_id`` and
     ``offset`` (the piece's place there; pieces follow one another without
-    gaps). ``group_size`` is the mean number of pieces packed together.
+    gaps), with the ``ids`` last. At most ``group_size`` pieces are packed
+    together on average. ``docs`` is read twice, first for its size.
     """
-    # Tokenizing is the costly step; its few numbers per piece are kept.
-    pieces = token_pieces(docs, ranks, length).checkpoint()
-    groups = math.ceil(pieces.count() / group_size)
+    # A text has at most as many tokens as bytes.
+    n_bytes = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    most_pieces = docs.agg(F.count(F.lit(1)) + n_bytes / length).first()[0]
+    groups = max(math.ceil(most_pieces / group_size), 1)
 
     def pack_group(table: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(table["length"].to_numpy(), length)
         sequence = (table["grp"].to_numpy() << 32) + bins
-        return table.drop_columns(["grp"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offsets))
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    dealt = pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(groups, 1)).cast("bigint")))
-    return dealt.groupBy("grp").applyInArrow(pack_group, f"{schema}, sequence_id bigint, offset bigint")
+        placed = table.drop_columns(["grp", "ids"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offsets))
+        return placed.append_column("ids", table["ids"])
+
+    pieces = token_pieces(docs, ranks, length)
+    kind = pieces.schema["doc_id"].dataType.simpleString()
+    dealt = pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups).cast("bigint")))
+    return dealt.groupBy("grp").applyInArrow(
+        pack_group,
+        f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+        "sequence_id bigint, offset bigint, ids array<int>",
+    )
